@@ -1,0 +1,37 @@
+"""Every job with a reference statement returns exactly what the statement returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from landflow.plans import dashboard, jobs
+from landflow.plans.reference_sql import available, reference_sql
+from tests.compare import assert_same_rows
+from tests.conftest import duck_over, scale_dir
+
+# Jobs whose reference needs an arrival or batch scenario are tested on their own.
+SCENARIO_ONLY = {"stream_transition_exports", "load_transitions_incremental"}
+NAMES = [n for n in available() if n not in SCENARIO_ONLY]
+# Results whose order is part of the answer, with the columns that fix it.
+ORDERED = {"class_series", "growth_from_baseline", "composition_over_time", "list_members", "list_periods",
+           "export_chart_series"}
+
+
+def job(name):
+    return getattr(jobs, name, None) or getattr(dashboard, name)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference(spark, name, sf):
+    input_dir = scale_dir(sf)
+    df = job(name)(spark, input_dir)
+    got = df.collect()
+    con = duck_over(input_dir)
+    cursor = con.execute(reference_sql(name))
+    expected_cols = [d[0] for d in cursor.description]
+    want = cursor.fetchall()
+    assert df.columns == expected_cols
+    assert_same_rows(got, want, name)
+    if name in ORDERED:
+        assert [tuple(r) for r in got] == [tuple(r) for r in want]
