@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landflow.functions import pct_1dp
-from landflow.operators.model import bounded_broadcast, MAX_BROADCAST_CLASSES
 from landflow.operators.ordering import global_rank
 from landflow.schemas import AREA, AREA_SUM
 
 
+# The class dimension is a legend whose size is checked when it is built (see
+# landflow.operators.model.MAX_CLASSES), so class lookups are always broadcast.
+
+
 def _classes(dim_class: DataFrame, *cols: str) -> DataFrame:
-    return bounded_broadcast(dim_class.select("class_id", *cols), MAX_BROADCAST_CLASSES)
+    return F.broadcast(dim_class.select("class_id", *cols))
 
 
 def _class_ids(dim_class: DataFrame, col: str, names: Sequence[str]) -> DataFrame:
-    return bounded_broadcast(
-        dim_class.where(F.col(col).isin(list(names))).select("class_id", col), MAX_BROADCAST_CLASSES
-    )
+    return F.broadcast(dim_class.where(F.col(col).isin(list(names))).select("class_id", col))
 
 
 def _named_flows(fact_transition: DataFrame, dim_class: DataFrame) -> DataFrame:

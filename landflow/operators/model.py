@@ -21,6 +21,9 @@ from landflow.sources.raw import scope_rows
 
 # Largest class legend that is broadcast to the fact joins; beyond it the joins shuffle.
 MAX_BROADCAST_CLASSES = 100_000
+# Largest class dimension accepted. A class dimension is a legend (tens of classes);
+# the bound is checked when the dimension is built, so class lookups are broadcast.
+MAX_CLASSES = 100_000
 
 
 class ModelError(ValueError):
@@ -156,9 +159,13 @@ def build_dim_municipality(staging_population: DataFrame, anchor: int, k: int) -
     return flag_members(dim, anchor, peers)
 
 
-def class_paths(staging_coverage: DataFrame) -> DataFrame:
-    """One row per class name (deepest level) with its smallest level path."""
-    paths = staging_coverage.select(*CLASS_LEVELS).distinct().withColumn("class_name_en", deepest_label())
+def class_paths(rows: DataFrame) -> DataFrame:
+    """One row per class name (deepest level) with its smallest level path.
+
+    ``rows`` is any table with the five level columns: the staged coverage, or the
+    coverage sheet itself, which has the same paths and is cheaper to scan.
+    """
+    paths = rows.select(*CLASS_LEVELS).distinct().withColumn("class_name_en", deepest_label())
     return distinct_on(paths, ["class_name_en"], CLASS_LEVELS)
 
 
@@ -168,15 +175,27 @@ def translate_labels(classes: DataFrame, labels: DataFrame) -> DataFrame:
     return classes.join(bounded_broadcast(lookup, MAX_BROADCAST_CLASSES), "class_name_en", "left")
 
 
-def surrogate_keys(classes: DataFrame, start: int = 1, order: str = "class_name_en", out: str = "class_id") -> DataFrame:
+def surrogate_keys(classes: DataFrame, start: int = 1, order: str = "class_name_en", out: str = "class_id",
+                   count: int | None = None) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ascending binary order of ``order``."""
-    numbered = exclusive_prefix(classes, [order], out="_pos")
+    numbered = exclusive_prefix(classes, [order], out="_pos", count=count)
     return numbered.withColumn(out, (F.col("_pos") + F.lit(start)).cast(T.IntegerType())).drop("_pos")
 
 
 def build_dim_class_from_paths(paths: DataFrame, labels: DataFrame) -> DataFrame:
-    """The class dimension from one-path-per-name rows (see :func:`class_paths`)."""
-    return conform(surrogate_keys(translate_labels(paths, labels)), DIM_CLASS)
+    """The class dimension from one-path-per-name rows (see :func:`class_paths`).
+
+    The paths are checkpointed (they are counted and numbered) and their number is
+    checked against :data:`MAX_CLASSES`, which is what lets every class lookup be
+    broadcast.
+    """
+    from landflow.operators.ordering import materialize
+
+    paths = materialize(paths)
+    n = paths.count()
+    if n > MAX_CLASSES:
+        raise ModelError(f"{n} class names exceed the class legend bound of {MAX_CLASSES}")
+    return conform(surrogate_keys(translate_labels(paths, labels), count=n), DIM_CLASS)
 
 
 def build_dim_class(staging_coverage: DataFrame, labels: DataFrame) -> DataFrame:
@@ -205,9 +224,8 @@ def insert_if_absent(existing: DataFrame, staging_population: DataFrame) -> Data
 
 
 def class_lookup(dim_class: DataFrame, name_col: str) -> DataFrame:
-    """``(name, class_id)`` pairs for joining facts by name, broadcast after a size check."""
-    lookup = dim_class.where(F.col(name_col).isNotNull()).select(name_col, "class_id")
-    return bounded_broadcast(lookup, MAX_BROADCAST_CLASSES)
+    """``(name, class_id)`` pairs for joining facts by name, broadcast (bounded legend)."""
+    return F.broadcast(dim_class.where(F.col(name_col).isNotNull()).select(name_col, "class_id"))
 
 
 def coverage_orphans(staging_coverage: DataFrame, dim_municipality: DataFrame) -> DataFrame:

@@ -87,24 +87,31 @@ def exclusive_prefix(
     weight: str | None = None,
     out: str = "before",
     rows_per_range: int = ROWS_PER_RANGE,
+    count: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``weight`` (1 when None) over all rows strictly before each row.
 
     The order columns must be non-null and unique together (a total order). With
     weight 1 the result is the 0-based row position; with counts of distinct values
     it is the number of underlying rows ordered strictly ahead, i.e. ``rank() - 1``.
+    ``count`` may pass the row count when the caller already knows it.
     """
     cols = list(order)
     desc = list(descending or [False] * len(cols))
     w_col = F.col(weight).cast(T.LongType()) if weight else F.lit(1).cast(T.LongType())
-    # Counted, sampled and ranked below: computed once.
-    base = materialize(df.withColumn("_w", w_col))
-
-    n = base.count()
+    base = df.withColumn("_w", w_col)
+    n = base.count() if count is None else count
     ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
+    sort_cols = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(cols, desc)]
+    w = Window.partitionBy("_range").orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum("_w").over(w), F.lit(0))
     if ranges == 1:
-        range_col = F.lit(0)
+        # Small input: one range, whose offset is 0.
+        ranged = base.withColumn("_range", F.lit(0))
+        return ranged.withColumn(out, local.cast(T.LongType())).drop("_w", "_range")
     else:
+        # Sampled, totalled and ranked below: computed once.
+        base = materialize(base)
         fraction = min(1.0, SAMPLES_PER_RANGE * ranges / n)
         sample = base.select(*cols).sample(False, fraction, seed=7).collect()
         sample.sort(key=lambda r: _key_of(r, cols, desc))
@@ -125,10 +132,6 @@ def exclusive_prefix(
         offsets.append(acc)
         acc += totals.get(i, 0) or 0
     offset_col = F.element_at(F.array(*[F.lit(o).cast(T.LongType()) for o in offsets]), F.col("_range") + 1)
-
-    sort_cols = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(cols, desc)]
-    w = Window.partitionBy("_range").orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = F.coalesce(F.sum("_w").over(w), F.lit(0))
     return ranged.withColumn(out, (offset_col + local).cast(T.LongType())).drop("_w", "_range")
 
 

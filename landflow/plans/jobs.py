@@ -21,7 +21,6 @@ from landflow.operators import model as M
 from landflow.operators import quality as Q
 from landflow.operators import results as R
 from landflow.plans import warehouse as W
-from landflow.schemas import AREA_SUM, STAGING_TRANSITION
 from landflow.sources import (
     TableStore,
     filter_scope as _filter_scope,
@@ -115,34 +114,6 @@ def load_transitions(spark: SparkSession, input_dir: str, store: TableStore | No
     return store.read("staging_transition")
 
 
-def load_transitions_batch(
-    spark: SparkSession,
-    store: TableStore,
-    batch_lines: DataFrame,
-    export_scope: DataFrame,
-    dim_municipality: DataFrame,
-    tag: str | None = None,
-) -> int:
-    """Append the files of one batch that are not loaded yet; returns the files added.
-
-    The loaded file paths are kept in the store as ``loaded_files``. New rows and
-    their paths are committed together, so a batch is either wholly loaded or not
-    at all, and running a batch again adds nothing.
-    """
-    loaded_schema = T.StructType([T.StructField("file_path", T.StringType())])
-    loaded = store.read("loaded_files", loaded_schema)
-    scoped = _path_columns(batch_lines, export_scope).select("file_path")
-    new_files = scoped.join(loaded, "file_path", "left_anti").distinct()
-    new_lines = batch_lines.join(new_files, "file_path", "left_semi")
-    staged = W.stage_transitions_for_scope(new_lines, export_scope, dim_municipality)
-    rows = store.stage("staging_transition", staged, mode="append", tag=tag)
-    paths = store.stage("loaded_files", new_files, mode="append", tag=tag)
-    added = store.read_pending(paths).count()
-    if added:
-        store.commit([rows, paths])
-    return added
-
-
 # --- dimensions and facts -----------------------------------------------------------
 
 
@@ -616,8 +587,4 @@ def resolve_scope_geocodes(spark, input_dir, warehouse=None) -> DataFrame:
     return M.resolve_scope_geocodes(raw.export_scope, w.dim_municipality)
 
 
-def staged_transition_schema() -> T.StructType:
-    return STAGING_TRANSITION
-
-
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -77,7 +77,8 @@ def derive_warehouse(raw: RawTables, params: Params = DEFAULT) -> Warehouse:
     staging_population = stage_population(raw.population_sheet)
     dim_municipality = model.build_dim_municipality(staging_population, params.anchor, params.k)
     staging_coverage = stage_coverage(raw.coverage_sheet)
-    dim_class = model.build_dim_class(staging_coverage, raw.class_labels)
+    # Same level paths as the staged coverage, read from five sheet columns.
+    dim_class = model.build_dim_class_from_paths(model.class_paths(raw.coverage_sheet), raw.class_labels)
     fact_coverage = model.build_fact_coverage(staging_coverage, dim_class, dim_municipality)
     staging_transition = stage_transitions_for_scope(raw.transition_lines, raw.export_scope, dim_municipality)
     fact_transition = model.build_fact_transition(staging_transition, dim_class)
