@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The four decades of the flow exports, as the exported file names spell them.
 STANDARD_PERIODS = ("1985-1995", "1995-2005", "2005-2015", "2015-2025")
@@ -75,10 +75,15 @@ class Params:
     # Tolerances of the reconciliation checks.
     reconcile_relative_tolerance: float = 0.01
     chain_absolute_tolerance: float = 1.0
-    extra: dict = field(default_factory=dict, compare=False)
+    # Explicit year columns, when the sheet's years are not first_year..last_year.
+    years: tuple[int, ...] | None = None
+    # States kept by the population load (None keeps every state).
+    population_states: tuple[str, ...] | None = None
 
     @property
     def year_columns(self) -> list[str]:
+        if self.years is not None:
+            return [f"y{y}" for y in self.years]
         return year_columns(self.first_year, self.last_year)
 
 

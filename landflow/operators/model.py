@@ -19,8 +19,6 @@ from landflow.schemas import (
 )
 from landflow.sources.raw import scope_rows
 
-# Largest class legend that is broadcast to the fact joins; beyond it the joins shuffle.
-MAX_BROADCAST_CLASSES = 100_000
 # Largest class dimension accepted. A class dimension is a legend (tens of classes);
 # the bound is checked when the dimension is built, so class lookups are broadcast.
 MAX_CLASSES = 100_000
@@ -30,17 +28,6 @@ class ModelError(ValueError):
     """A modelling rule is violated (missing anchor, unresolved folder, ...)."""
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unhinted, so the planner (and adaptive execution) chooses a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def distinct_on(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One whole row per key: the row with the smallest ``order`` tuple.
 
@@ -172,7 +159,7 @@ def class_paths(rows: DataFrame) -> DataFrame:
 def translate_labels(classes: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``class_name_pt`` from an exact English-name lookup; unmapped names get null."""
     lookup = labels.select("class_name_en", "class_name_pt").dropDuplicates(["class_name_en"])
-    return classes.join(bounded_broadcast(lookup, MAX_BROADCAST_CLASSES), "class_name_en", "left")
+    return classes.join(lookup, "class_name_en", "left")
 
 
 def surrogate_keys(classes: DataFrame, start: int = 1, order: str = "class_name_en", out: str = "class_id",
@@ -185,13 +172,9 @@ def surrogate_keys(classes: DataFrame, start: int = 1, order: str = "class_name_
 def build_dim_class_from_paths(paths: DataFrame, labels: DataFrame) -> DataFrame:
     """The class dimension from one-path-per-name rows (see :func:`class_paths`).
 
-    The paths are checkpointed (they are counted and numbered) and their number is
-    checked against :data:`MAX_CLASSES`, which is what lets every class lookup be
-    broadcast.
+    The number of names is checked against :data:`MAX_CLASSES`, which is what lets
+    every class lookup be broadcast.
     """
-    from landflow.operators.ordering import materialize
-
-    paths = materialize(paths)
     n = paths.count()
     if n > MAX_CLASSES:
         raise ModelError(f"{n} class names exceed the class legend bound of {MAX_CLASSES}")

@@ -77,7 +77,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return df
-    return df.checkpoint(eager=True)
+    # Persisted first, so writing the checkpoint reads the computed rows instead of
+    # recomputing them; the memory copy is released once the files are written.
+    held = df.persist()
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def exclusive_prefix(

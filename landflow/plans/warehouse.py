@@ -57,30 +57,41 @@ class Warehouse:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def stage_transitions_for_scope(lines: DataFrame, export_scope: DataFrame, dim_municipality: DataFrame) -> DataFrame:
-    """``staging_transition`` for the scoped folders, geocodes resolved by exact name.
+def scoped_files(lines: DataFrame, export_scope: DataFrame, dim_municipality: DataFrame) -> DataFrame:
+    """One row per export file of a scoped folder: ``file_path, geocode, municipality, period``.
 
-    A scoped folder with files but no (or an ambiguous) municipality fails the job.
+    The folder resolves to a geocode by exact name within its state; a scoped
+    folder with files but no (or an ambiguous) municipality fails the job.
     """
     files = path_columns(lines, export_scope)
     resolved = model.resolve_scope_geocodes(export_scope, dim_municipality, slugs=files.select("slug"))
-    per_file = files.join(resolved, "slug").select("file_path", "geocode", "municipality", "period")
-    return stage_transitions(lines, per_file)
+    return files.join(resolved, "slug").select("file_path", "geocode", "municipality", "period")
+
+
+def stage_transitions_for_scope(lines: DataFrame, export_scope: DataFrame, dim_municipality: DataFrame) -> DataFrame:
+    """``staging_transition`` for the scoped folders, geocodes resolved by exact name."""
+    return stage_transitions(lines, scoped_files(lines, export_scope, dim_municipality))
 
 
 def derive_warehouse(raw: RawTables, params: Params = DEFAULT) -> Warehouse:
-    """The seven tables as lazy DataFrames over the raw inputs, with no writes.
+    """The seven tables as lazy DataFrames over the raw inputs, with no table writes.
 
-    Only small actions run here: the anchor lookup of the peer search and the
-    class numbering, whose input is checkpointed because it is read several times.
+    The three small tables that every analysis references several times (the
+    deduplicated municipalities, the class legend and the resolved export files)
+    are checkpointed to the shared folder, so each reference is one scan and the
+    lineage of the analyses stays short. Their sizes follow the number of
+    municipalities, classes and files, not the number of stock or flow rows.
     """
-    staging_population = stage_population(raw.population_sheet)
-    dim_municipality = model.build_dim_municipality(staging_population, params.anchor, params.k)
-    staging_coverage = stage_coverage(raw.coverage_sheet)
+    staging_population = stage_population(raw.population_sheet, params.population_states)
+    municipalities = materialize(model.dedupe_municipalities(staging_population))
+    peers = model.nearest_peers(municipalities, params.anchor, params.k)
+    dim_municipality = model.flag_members(municipalities, params.anchor, peers)
+    staging_coverage = stage_coverage(raw.coverage_sheet, years=params.year_columns)
     # Same level paths as the staged coverage, read from five sheet columns.
-    dim_class = model.build_dim_class_from_paths(model.class_paths(raw.coverage_sheet), raw.class_labels)
+    dim_class = materialize(model.build_dim_class_from_paths(model.class_paths(raw.coverage_sheet), raw.class_labels))
     fact_coverage = model.build_fact_coverage(staging_coverage, dim_class, dim_municipality)
-    staging_transition = stage_transitions_for_scope(raw.transition_lines, raw.export_scope, dim_municipality)
+    files = materialize(scoped_files(raw.transition_lines, raw.export_scope, municipalities))
+    staging_transition = stage_transitions(raw.transition_lines, files)
     fact_transition = model.build_fact_transition(staging_transition, dim_class)
     return Warehouse(
         staging_population=staging_population,
@@ -138,13 +149,17 @@ def build_warehouse(raw: RawTables, store: TableStore, params: Params = DEFAULT)
     committed tables, so lineage is cut at every table. Returns
     ``table_name, row_count``.
     """
-    staging_population = _write_checked(store, "staging_population", stage_population(raw.population_sheet))
+    staging_population = _write_checked(
+        store, "staging_population", stage_population(raw.population_sheet, params.population_states)
+    )
 
     dim_municipality = _write_checked(
         store, "dim_municipality", model.build_dim_municipality(staging_population, params.anchor, params.k)
     )
 
-    staging_coverage = _write_checked(store, "staging_coverage", stage_coverage(raw.coverage_sheet))
+    staging_coverage = _write_checked(
+        store, "staging_coverage", stage_coverage(raw.coverage_sheet, years=params.year_columns)
+    )
 
     def class_names_unique(staged: DataFrame) -> list[DataFrame]:
         en = quality.check_unique(staged, ["class_name_en"]).agg(F.count(F.lit(1)).alias("n"))
