@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,20 @@ from landflow.schemas import AREA, CLASS_LEVELS, STAGING_COVERAGE, conform
 # Identity of a staged coverage row besides its year.
 COVERAGE_IDS = ["geocode", "municipality", "state", *CLASS_LEVELS]
 
+# Cells are summed as whole micro-hectares in 64-bit integers: exact, and far from
+# overflow (the Earth's land area is about 1.5e16 micro-hectares, the limit 9.2e18).
+MICRO = 10**6
+
+
+def _micro(c):
+    """A cell taken as decimal(20,6), rounded half up, as an exact count of micro-hectares."""
+    return (F.col(c).cast(AREA) * F.lit(MICRO)).cast(T.LongType())
+
+
+def _from_micro(c):
+    """A count of micro-hectares back to hectares as decimal(20,6)."""
+    return (c.cast(T.DecimalType(26, 0)) * F.lit(Decimal("0.000001"))).cast(AREA)
+
 
 def unpivot_years(sheet: DataFrame, years: Sequence[str] | None = None) -> DataFrame:
     """One row per sheet row and year column, blank cells kept as null.
@@ -49,18 +64,19 @@ def collapse_coverage(sheet: DataFrame, years: Sequence[str] | None = None) -> D
     Each cell is first taken as ``decimal(20,6)``; the sum skips blanks and is 0 when
     every cell of a group is blank. Null levels group together and an empty string is
     its own value. Summing the wide rows before the unpivot shuffles one row per
-    group instead of one per group and year.
+    group instead of one per group and year, and the sums run on 64-bit integers
+    (see :data:`MICRO`) rather than on wide decimals.
     """
     years = list(years or year_columns())
     sums = sheet.groupBy(
         F.col("geocode").cast(T.IntegerType()).alias("geocode"),
         *[F.col(c) for c in COVERAGE_IDS[1:]],
-    ).agg(*[F.sum(F.col(y).cast(AREA)).alias(y) for y in years])
+    ).agg(*[F.sum(_micro(y)).alias(y) for y in years])
     long = sums.unpivot(COVERAGE_IDS, years, "year_col", "area_sum")
     staged = long.select(
         *COVERAGE_IDS,
         F.substring("year_col", 2, 8).cast(T.IntegerType()).alias("year"),
-        F.coalesce(F.col("area_sum"), F.lit(0)).cast(AREA).alias("area_ha"),
+        _from_micro(F.coalesce(F.col("area_sum"), F.lit(0))).alias("area_ha"),
     )
     return conform(staged, STAGING_COVERAGE)
 

@@ -21,6 +21,11 @@ def scale_dir(sf: str) -> str:
     return os.path.join(data_root(), sf)
 
 
+def odd_dir() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (
