@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landflow.functions import deepest_label
-from landflow.operators.ordering import exclusive_prefix
+from landflow.operators.ordering import exclusive_prefix, materialize
 from landflow.schemas import (
     AREA,
     CLASS_LEVELS,
@@ -101,7 +101,8 @@ def nearest_peers_all(dim: DataFrame, k: int) -> DataFrame:
     per_value = Window.partitionBy("population").orderBy("geocode")
     smallest = base.withColumn("_r", F.row_number().over(per_value)).where(F.col("_r") <= k + 1).drop("_r")
     values = base.select("population").distinct()
-    positioned = exclusive_prefix(values, ["population"], out="vpos")
+    # Read by both position joins below: computed once.
+    positioned = materialize(exclusive_prefix(values, ["population"], out="vpos"))
 
     own = base.join(positioned, "population").select(
         F.col("geocode").alias("g"),

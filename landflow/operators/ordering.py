@@ -147,7 +147,9 @@ def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool =
     Equal values share a rank and leave a gap. The values are first reduced to
     ``(value, count)`` with a map-side combine, so a value held by a large share of
     the rows costs one row, then ranked with :func:`exclusive_prefix` and joined back.
+    The input is checkpointed first, since it is read for the ranks and for the join.
     """
+    df = materialize(df)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).where(F.col(value).isNotNull())
     ranked = exclusive_prefix(counts, [value], [descending], weight="_n", out="_before")
     ranks = ranked.select(value, (F.col("_before") + 1).cast(T.LongType()).alias(out))

@@ -29,9 +29,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
 
 
-def parse_flow_lines(lines: DataFrame) -> DataFrame:
+def parse_flow_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse data lines into ``file_path, class_from, class_to, area_ha``.
 
+    ``keep`` names further columns of ``lines`` carried through to the output.
+
     Records have exactly three comma-separated fields with double-quote quoting.
     Labels lose every leading and trailing quote character; the amount is a decimal
     and may use an exponent (``4.2e-04``). A record with another field count,
@@ -42,14 +44,17 @@ def parse_flow_lines(lines: DataFrame) -> DataFrame:
     separators = F.length(outside_quotes) - F.length(F.replace(outside_quotes, F.lit(","), F.lit("")))
     well_formed = (separators == 2) & ~outside_quotes.contains('"')
     record = F.from_csv(F.col("line"), FLOW_RECORD, {"escape": '"'})
+    keep = list(keep or [])
     parsed = rows.select(
         "file_path",
         "line_no",
+        *keep,
         well_formed.alias("_ok"),
         record.alias("_r"),
     ).select(
         "file_path",
         "line_no",
+        *keep,
         "_ok",
         strip_quotes(F.coalesce(F.col("_r.f1"), F.lit(""))).alias("class_from"),
         strip_quotes(F.coalesce(F.col("_r.f2"), F.lit(""))).alias("class_to"),
@@ -65,6 +70,7 @@ def parse_flow_lines(lines: DataFrame) -> DataFrame:
     )
     return parsed.select(
         "file_path",
+        *keep,
         "class_from",
         "class_to",
         F.when(~F.col("_ok") | F.col("_area").isNull(), error)
@@ -121,12 +127,12 @@ def stage_transitions(lines: DataFrame, files: DataFrame) -> DataFrame:
     """``staging_transition`` from lines and the resolved files of scoped folders.
 
     ``files`` has one row per export file: ``file_path, geocode, municipality, period``.
-    Lines of files not listed there are ignored.
+    Lines of files not listed there are ignored, and never parsed, so a malformed
+    line outside the scope cannot fail the load.
     """
-    parsed = parse_flow_lines(lines.join(files.select("file_path"), "file_path", "left_semi"))
-    staged = parsed.join(files, "file_path").select(
-        "geocode", "municipality", "period", "class_from", "class_to", "area_ha"
-    )
+    joined = lines.join(files.select("file_path", "geocode", "municipality", "period"), "file_path")
+    parsed = parse_flow_lines(joined, keep=["geocode", "municipality", "period"])
+    staged = parsed.select("geocode", "municipality", "period", "class_from", "class_to", "area_ha")
     return conform(staged, STAGING_TRANSITION)
 
 
