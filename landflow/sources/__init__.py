@@ -4,6 +4,7 @@ from landflow.sources.coverage import collapse_coverage, filter_scope, stage_cov
 from landflow.sources.population import population_data_rows, stage_population
 from landflow.sources.raw import RAW_TABLES, RawTables, read_raw, read_table, scope_rows
 from landflow.sources.store import TableStore, work_dir
+from landflow.sources.workbooks import population_sheet_from_workbooks, positional_columns, scan_workbooks
 from landflow.sources.transitions import (
     export_files,
     lines_from_files,
@@ -25,6 +26,9 @@ __all__ = [
     "missing_sources",
     "parse_flow_lines",
     "path_columns",
+    "population_sheet_from_workbooks",
+    "positional_columns",
+    "scan_workbooks",
     "population_data_rows",
     "read_export_tree",
     "read_raw",
