@@ -302,3 +302,29 @@ def rank_by_flow_all_anchors(groups: DataFrame, totals: DataFrame) -> DataFrame:
         "pastagem_to_urban_ha",
         F.rank().over(w).cast(T.LongType()).alias("rank_absoluto"),
     )
+
+
+# --- change over the whole series -----------------------------------------------------
+
+
+def stock_change_by_class(fact_coverage: DataFrame, dim_class: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Stock of every class in the first and last year, its change and percent change.
+
+    One row per geocode and class with a stock row in either year; a missing year
+    gives a null area and a null change. The percentage is exact and rounded half
+    away from zero to one decimal; null when the first-year stock is 0 or missing.
+    """
+    ends = fact_coverage.where(F.col("year").isin(first_year, last_year)).groupBy("geocode", "class_id").agg(
+        F.sum(F.when(F.col("year") == first_year, F.col("area_ha"))).cast(AREA).alias("area_first_ha"),
+        F.sum(F.when(F.col("year") == last_year, F.col("area_ha"))).cast(AREA).alias("area_last_ha"),
+    )
+    change = (F.col("area_last_ha") - F.col("area_first_ha")).alias("change_ha")
+    names = _classes(dim_class, "class_name_en")
+    return ends.join(names, "class_id").select(
+        "geocode",
+        "class_name_en",
+        "area_first_ha",
+        "area_last_ha",
+        change,
+        pct_1dp(F.col("area_last_ha") - F.col("area_first_ha"), F.col("area_first_ha")).alias("change_pct"),
+    )

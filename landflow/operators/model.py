@@ -165,7 +165,11 @@ def translate_labels(classes: DataFrame, labels: DataFrame) -> DataFrame:
 
 def surrogate_keys(classes: DataFrame, start: int = 1, order: str = "class_name_en", out: str = "class_id",
                    count: int | None = None) -> DataFrame:
-    """Number rows ``start, start + 1, ...`` in ascending binary order of ``order``."""
+    """Number rows ``start, start + 1, ...`` in ascending binary order of ``order``.
+
+    ``count`` may pass a known row count (or an upper bound of it), which saves the
+    counting pass of the distributed numbering.
+    """
     numbered = exclusive_prefix(classes, [order], out="_pos", count=count)
     return numbered.withColumn(out, (F.col("_pos") + F.lit(start)).cast(T.IntegerType())).drop("_pos")
 
@@ -173,18 +177,24 @@ def surrogate_keys(classes: DataFrame, start: int = 1, order: str = "class_name_
 def build_dim_class_from_paths(paths: DataFrame, labels: DataFrame) -> DataFrame:
     """The class dimension from one-path-per-name rows (see :func:`class_paths`).
 
-    The number of names is checked against :data:`MAX_CLASSES`, which is what lets
-    every class lookup be broadcast.
+    A class legend is bounded (:data:`MAX_CLASSES`), so it is numbered in one range;
+    :func:`check_class_bound` verifies the bound on the built dimension, which is
+    what lets every class lookup be broadcast.
     """
-    n = paths.count()
+    return conform(surrogate_keys(translate_labels(paths, labels), count=MAX_CLASSES), DIM_CLASS)
+
+
+def check_class_bound(dim_class: DataFrame) -> DataFrame:
+    """Fail when the class dimension has more than :data:`MAX_CLASSES` rows."""
+    n = dim_class.limit(MAX_CLASSES + 1).count()
     if n > MAX_CLASSES:
-        raise ModelError(f"{n} class names exceed the class legend bound of {MAX_CLASSES}")
-    return conform(surrogate_keys(translate_labels(paths, labels), count=n), DIM_CLASS)
+        raise ModelError(f"more than {MAX_CLASSES} class names: not a class legend")
+    return dim_class
 
 
 def build_dim_class(staging_coverage: DataFrame, labels: DataFrame) -> DataFrame:
     """The class dimension: deepest names, their paths, flow labels and integer ids."""
-    return build_dim_class_from_paths(class_paths(staging_coverage), labels)
+    return check_class_bound(materialize(build_dim_class_from_paths(class_paths(staging_coverage), labels)))
 
 
 def assign_class_ids_incremental(existing: DataFrame, derived: DataFrame) -> DataFrame:
@@ -281,3 +291,30 @@ def resolve_scope_geocodes(export_scope: DataFrame, dim_municipality: DataFrame,
         .otherwise(F.raise_error(F.concat(F.lit("export folder matches several municipalities: "), F.col("slug"))))
     )
     return matched.select("slug", geocode.cast(T.IntegerType()).alias("geocode"))
+
+
+def rejected_flow_summary(staging_transition: DataFrame, dim_class: DataFrame) -> DataFrame:
+    """Rejected flows per geocode, period and unmatched label: rows and area lost.
+
+    A row rejected on both sides counts once for each unmatched label, under side
+    ``origin`` or ``destination``; the area shows how much each label removes from
+    the analyses.
+    """
+    rejected = rejected_flows(staging_transition, dim_class)
+    sides = rejected.select(
+        "geocode",
+        "period",
+        "area_ha",
+        F.explode(
+            F.array(
+                F.struct(F.lit("origin").alias("side"), F.col("class_from").alias("label"),
+                         F.col("reason").isin("origin", "both").alias("hit")),
+                F.struct(F.lit("destination").alias("side"), F.col("class_to").alias("label"),
+                         F.col("reason").isin("destination", "both").alias("hit")),
+            )
+        ).alias("s"),
+    ).where(F.col("s.hit"))
+    return sides.groupBy("geocode", "period", F.col("s.label").alias("label"), F.col("s.side").alias("side")).agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("rows"),
+        F.sum("area_ha").cast(T.DecimalType(30, 6)).alias("area_ha"),
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import math
+import uuid
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -68,22 +69,27 @@ def _range_index(cols, desc, bounds, lo, hi) -> Column:
     ).otherwise(_range_index(cols, desc, bounds, lo, mid - 1))
 
 
+def shared_folder(spark) -> str | None:
+    """The session's shared checkpoint folder, if one is configured."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured or spark.sparkContext.getCheckpointDir()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate with a reliable checkpoint.
+    """Cut the lineage of a reused intermediate by writing it to the shared folder.
 
-    The checkpoint goes to the session's shared checkpoint folder, so it survives
-    the loss of an executor; without one, the (deterministic) plan is returned as
-    is and recomputed where it is reused.
+    The rows are written once as Parquet under the session's ``spark.checkpoint.dir``
+    and read back, so every later reference is a plain scan with exact size
+    statistics, and the files survive the loss of an executor. Without a shared
+    folder the (deterministic) plan is returned as is and recomputed where reused.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+    spark = df.sparkSession
+    root = shared_folder(spark)
+    if not root:
         return df
-    # Persisted first, so writing the checkpoint reads the computed rows instead of
-    # recomputing them; the memory copy is released once the files are written.
-    held = df.persist()
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    path = f"{root.rstrip('/')}/landflow-intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def exclusive_prefix(

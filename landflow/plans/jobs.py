@@ -588,3 +588,19 @@ def resolve_scope_geocodes(spark, input_dir, warehouse=None) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# --- further analyses -------------------------------------------------------------
+
+
+def stock_change_by_class(spark, input_dir, warehouse=None, params=None) -> DataFrame:
+    """Every class's stock in the first and last year per municipality, with its change."""
+    p = _params(params)
+    w = _warehouse(spark, input_dir, p, warehouse)
+    return A.stock_change_by_class(w.fact_coverage, w.dim_class, p.first_year, p.last_year)
+
+
+def rejected_flow_summary(spark, input_dir, warehouse=None) -> DataFrame:
+    """Rows and area of staged flows lost to each unmatched label, per municipality and period."""
+    w = _warehouse(spark, input_dir, DEFAULT, warehouse)
+    return M.rejected_flow_summary(w.staging_transition, w.dim_class)

@@ -88,7 +88,9 @@ def derive_warehouse(raw: RawTables, params: Params = DEFAULT) -> Warehouse:
     dim_municipality = model.flag_members(municipalities, params.anchor, peers)
     staging_coverage = stage_coverage(raw.coverage_sheet, years=params.year_columns)
     # Same level paths as the staged coverage, read from five sheet columns.
-    dim_class = materialize(model.build_dim_class_from_paths(model.class_paths(raw.coverage_sheet), raw.class_labels))
+    dim_class = model.check_class_bound(
+        materialize(model.build_dim_class_from_paths(model.class_paths(raw.coverage_sheet), raw.class_labels))
+    )
     fact_coverage = model.build_fact_coverage(staging_coverage, dim_class, dim_municipality)
     files = materialize(scoped_files(raw.transition_lines, raw.export_scope, municipalities))
     staging_transition = stage_transitions(raw.transition_lines, files)

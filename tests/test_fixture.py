@@ -138,3 +138,18 @@ def test_net_flows_balance_per_municipality_and_period(w):
     for r in got.collect():
         sums[(r.geocode, r.period)] = sums.get((r.geocode, r.period), 0) + r.net_ha
     assert set(sums.values()) == {0}
+
+
+def test_rejected_flow_summary_sizes_the_lost_area(w):
+    got = M.rejected_flow_summary(w.staging_transition, w.dim_class)
+    assert rows(got, "geocode", "period", "label", "side", "rows", "area_ha") == [
+        (3500303, "1995-2005", "Rio, Lago", "destination", 1, d("1.000000")),
+    ]
+
+
+def test_stock_change_between_first_and_last_year(w):
+    got = A.stock_change_by_class(w.fact_coverage, w.dim_class, P.first_year, P.last_year)
+    by_key = {(r.geocode, r.class_name_en): (r.change_ha, r.change_pct) for r in got.collect()}
+    assert by_key[(3500101, "Urban")] == (d(20), d("200.0"))
+    assert by_key[(3500202, "Urban")] == (d(13), None)
+    assert by_key[(3500303, "Pasture")] == (d(-1), d("-10.0"))
