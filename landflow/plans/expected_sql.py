@@ -2,7 +2,7 @@
 
 ``warehouse.sql`` derives the seven warehouse tables from the raw tables as common
 table expressions; each ``<query>.sql`` holds the final statement, optionally
-starting with further expressions (a leading comma). :func:`reference_sql` joins
+starting with further expressions (a leading comma). :func:`expected_sql` joins
 the two into one statement over views named like the raw tables.
 """
 
@@ -23,12 +23,12 @@ def _strip_comments(sql: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have a reference statement."""
+    """Names of the queries that have an expected-result statement."""
     folder = resources.files("landflow.plans").joinpath(_FOLDER)
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name != _PRELUDE)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full DuckDB statement for one query."""
     prelude = _strip_comments(_read(_PRELUDE))
     body = _strip_comments(_read(f"{name}.sql"))

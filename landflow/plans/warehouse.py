@@ -120,26 +120,30 @@ def default_store(spark: SparkSession, input_dir: str, root: str | None = None)
 
 
 def _check_table(store: TableStore, name: str, pending, extra: list[DataFrame] = ()) -> None:
-    """Key and not-null checks (plus ``extra`` verdict tables) on a staged version."""
+    """Not-null, primary-key and ``extra`` checks on a staged version, in one job."""
     staged = store.read_pending(pending)
-    verdicts = [quality.check_not_null(staged, name, quality.required_columns(name))]
-    verdicts.extend(extra)
-    out = verdicts[0].select("passed", F.concat_ws(":", "table_name", "column_name").alias("what"))
-    for v in verdicts[1:]:
-        out = out.unionByName(v.select("passed", F.lit(name).alias("what")))
-    quality.raise_on_failures(out, f"check of {name} failed")
+    verdicts = [
+        quality.check_not_null(staged, name, quality.required_columns(name)).select(
+            "passed", F.concat_ws(":", "table_name", "column_name").alias("what")
+        )
+    ]
     keys = PRIMARY_KEYS.get(name)
     if keys:
-        dups = quality.check_unique(staged, keys).limit(5).collect()
-        if dups:
-            raise quality.CheckFailed(f"duplicate key {keys} in {name}: {[r.asDict() for r in dups]}")
+        duplicates = quality.check_unique(staged, keys).agg(F.count(F.lit(1)).alias("n"))
+        verdicts.append(duplicates.select((F.col("n") == 0).alias("passed"), F.lit(f"{name}: key {keys}").alias("what")))
+    verdicts.extend(v.select("passed", F.lit(name).alias("what")) for v in extra)
+    out = verdicts[0]
+    for v in verdicts[1:]:
+        out = out.unionByName(v)
+    quality.raise_on_failures(out, f"check of {name} failed")
 
 
 def _write_checked(store: TableStore, name: str, df: DataFrame, extra=None) -> DataFrame:
+    """Stage, check, then commit one table; returns the committed version."""
     pending = store.stage(name, df)
     _check_table(store, name, pending, extra(store.read_pending(pending)) if extra else [])
     store.commit([pending])
-    return store.read(name)
+    return store.read_pending(pending)
 
 
 def build_warehouse(raw: RawTables, store: TableStore, params: Params = DEFAULT) -> DataFrame:

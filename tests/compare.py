@@ -33,6 +33,6 @@ def assert_same_rows(spark_rows, duck_rows, label: str = "") -> None:
         only_a = list((a - b).elements())[:5]
         only_b = list((b - a).elements())[:5]
         raise AssertionError(
-            f"{label}: {sum(a.values())} spark rows vs {sum(b.values())} reference rows;\n"
-            f" only in spark: {only_a}\n only in reference: {only_b}"
+            f"{label}: {sum(a.values())} spark rows vs {sum(b.values())} expected rows;\n"
+            f" only in spark: {only_a}\n only in expected: {only_b}"
         )

@@ -1,15 +1,15 @@
-"""Every job with a reference statement returns exactly what the statement returns."""
+"""Every job with an expected-result statement returns exactly what the statement returns."""
 
 from __future__ import annotations
 
 import pytest
 
 from landflow.plans import dashboard, jobs
-from landflow.plans.reference_sql import available, reference_sql
+from landflow.plans.expected_sql import available, expected_sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over, odd_dir, scale_dir
 
-# Jobs whose reference needs an arrival or batch scenario are tested on their own.
+# Jobs whose expected result needs an arrival or batch scenario are tested on their own.
 SCENARIO_ONLY = {"stream_transition_exports", "load_transitions_incremental"}
 NAMES = [n for n in available() if n not in SCENARIO_ONLY]
 # Results whose order is part of the answer, with the columns that fix it.
@@ -28,14 +28,14 @@ CHECKED_WRITES = {"build_warehouse", "build_dim_municipality", "publish_analyses
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference(spark, name, sf):
+def test_matches_expected_sql(spark, name, sf):
     if sf == "odd" and name in CHECKED_WRITES:
         pytest.skip("refused by the not-null check")
     input_dir = scale_dir(sf) if sf != "odd" else odd_dir()
     df = job(name)(spark, input_dir)
     got = df.collect()
     con = duck_over(input_dir)
-    cursor = con.execute(reference_sql(name))
+    cursor = con.execute(expected_sql(name))
     expected_cols = [d[0] for d in cursor.description]
     want = cursor.fetchall()
     assert df.columns == expected_cols
