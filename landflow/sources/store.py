@@ -68,20 +68,29 @@ class TableStore:
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _entries(self, table_name: str | None = None) -> list:
+    def _manifest(self) -> DataFrame | None:
         try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
+                return None
             raise
-        if table_name is not None:
-            manifest = manifest.where(F.col("table_name") == table_name)
-        return sorted(manifest.collect(), key=lambda r: (r.seq, r.version))
 
-    def tags(self) -> set[str]:
-        """Tags of all commits, used to make replayed batches idempotent."""
-        return {r.tag for r in self._entries() if r.tag}
+    def _entries(self, table_name: str) -> list:
+        """Commits of one table since its last replacement, oldest first."""
+        manifest = self._manifest()
+        if manifest is None:
+            return []
+        mine = manifest.where(F.col("table_name") == table_name)
+        last = mine.where(F.col("mode") == "overwrite").agg(F.max("seq")).collect()[0][0]
+        if last is not None:
+            mine = mine.where(F.col("seq") >= last)
+        return sorted(mine.collect(), key=lambda r: (r.seq, r.version))
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a commit carries ``tag``; makes replayed batches idempotent."""
+        manifest = self._manifest()
+        return manifest is not None and manifest.where(F.col("tag") == tag).limit(1).count() > 0
 
     def has(self, table_name: str) -> bool:
         return bool(self._entries(table_name))
@@ -118,6 +127,10 @@ class TableStore:
         """Append rows to a table atomically."""
         self.commit([self.stage(table_name, df, "append", tag)])
 
+    def compact(self, table_name: str) -> None:
+        """Rewrite a table's current rows as one version, after many small appends."""
+        self.overwrite(table_name, self.read(table_name))
+
     def read(self, table_name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current rows of a table: its last replacement plus later appends."""
         entries = self._entries(table_name)

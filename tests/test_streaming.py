@@ -49,3 +49,29 @@ def test_batches_load_each_file_once(spark, scratch):
     assert load_batch(store, lines, raw.export_scope, dim) == 2
     expected = rows(stage_transitions_for_scope(lines, raw.export_scope, dim))
     assert rows(staged_transitions(store)) == expected
+
+
+def test_csv_export_tree_stream(spark, scratch):
+    from landflow.streaming.exports import csv_tree_stream
+
+    raw = raw_tables(spark)
+    dim = model.build_dim_municipality(stage_population(raw.population_sheet, ["SP"]), PARAMS.anchor, PARAMS.k)
+    expected = rows(stage_transitions_for_scope(raw.transition_lines, raw.export_scope, dim))
+    root, checkpoint = os.path.join(scratch, "exports"), os.path.join(scratch, "checkpoint")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    files = {}
+    for r in raw.transition_lines.collect():
+        files.setdefault(r.file_path, []).append((r.line_no, r.line))
+    paths = sorted(files)
+    for batch in (paths[:2], paths[2:]):
+        for path in batch:
+            target = os.path.join(root, *path.split("/")[1:])
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            with open(target, "w", encoding="utf-8") as fh:
+                fh.write("\n".join(text for _, text in sorted(files[path])))
+        query = start_ingest(csv_tree_stream(spark, root), store, raw.export_scope, dim, checkpoint,
+                             available_now=True)
+        query.awaitTermination()
+    assert rows(staged_transitions(store)) == expected
+    store.compact("staging_transition")
+    assert rows(staged_transitions(store)) == expected
