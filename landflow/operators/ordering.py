@@ -98,7 +98,7 @@ def exclusive_prefix(
     descending: Sequence[bool] | None = None,
     weight: str | None = None,
     out: str = "before",
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
     count: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``weight`` (1 when None) over all rows strictly before each row.
@@ -106,8 +106,10 @@ def exclusive_prefix(
     The order columns must be non-null and unique together (a total order). With
     weight 1 the result is the 0-based row position; with counts of distinct values
     it is the number of underlying rows ordered strictly ahead, i.e. ``rank() - 1``.
-    ``count`` may pass the row count when the caller already knows it.
+    ``count`` may pass the row count when the caller already knows it;
+    ``rows_per_range`` defaults to the module setting :data:`ROWS_PER_RANGE`.
     """
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
     cols = list(order)
     desc = list(descending or [False] * len(cols))
     w_col = F.col(weight).cast(T.LongType()) if weight else F.lit(1).cast(T.LongType())
@@ -147,7 +149,8 @@ def exclusive_prefix(
     return ranged.withColumn(out, (offset_col + local).cast(T.LongType())).drop("_w", "_range")
 
 
-def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True) -> DataFrame:
+def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True,
+                rows_per_range: int | None = None) -> DataFrame:
     """``rank() OVER (ORDER BY value DESC)`` computed over distinct values.
 
     Equal values share a rank and leave a gap. The values are first reduced to
@@ -157,7 +160,8 @@ def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool =
     """
     df = materialize(df)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).where(F.col(value).isNotNull())
-    ranked = exclusive_prefix(counts, [value], [descending], weight="_n", out="_before")
+    ranked = exclusive_prefix(counts, [value], [descending], weight="_n", out="_before",
+                              rows_per_range=rows_per_range)
     ranks = ranked.select(value, (F.col("_before") + 1).cast(T.LongType()).alias(out))
     return df.join(ranks, value, "left")
 

@@ -23,20 +23,12 @@ def test_global_rank_matches_brute_force(spark, rows_per_range, monkeypatch):
     # A hot value held by a third of the rows, ties, a null and a spread of others.
     values = [Decimal("5.5")] * 40 + [Decimal(rng.randint(0, 30)) / 4 for _ in range(80)] + [None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v decimal(20,6)")
-    monkeypatch.setattr(ordering, "exclusive_prefix", _with_range(ordering.exclusive_prefix, rows_per_range))
     got = {r.id: r.rank for r in ordering.global_rank(df, "v").collect()}
     want = brute_rank(values)
     for i, v in enumerate(values):
         assert got[i] == (want[v] if v is not None else None)
 
 
-def _with_range(fn, rows_per_range):
-    def wrapped(*args, **kwargs):
-        kwargs.setdefault("rows_per_range", rows_per_range)
-        return fn(*args, **kwargs)
-    return wrapped
-
-
 @pytest.mark.parametrize("rows_per_range", [1_000_000, 5, 1])
 def test_positions_over_a_composite_order(spark, rows_per_range):
     rng = random.Random(5)
