@@ -75,3 +75,18 @@ def test_csv_export_tree_stream(spark, scratch):
     assert rows(staged_transitions(store)) == expected
     store.compact("staging_transition")
     assert rows(staged_transitions(store)) == expected
+
+
+def test_merging_a_population_batch_twice_changes_nothing(spark, scratch):
+    from landflow.plans.incremental import merge_municipalities
+
+    raw = raw_tables(spark)
+    store = TableStore(spark, os.path.join(scratch, "dims"))
+    sp_only = model.build_dim_municipality(stage_population(raw.population_sheet, ["SP"]), PARAMS.anchor, PARAMS.k)
+    store.overwrite("dim_municipality", sp_only)
+    once = rows(merge_municipalities(store, stage_population(raw.population_sheet)))
+    twice = rows(merge_municipalities(store, stage_population(raw.population_sheet)))
+    assert once == twice
+    assert len(once) == 6
+    assert (3100101, "Alfa", "MG", 1001, False) in once
+    assert sum(1 for r in once if r[4]) == 4
