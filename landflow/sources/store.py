@@ -2,8 +2,9 @@
 
 Parquet overwrite is not atomic: a failed overwrite can leave a table half written.
 Here every write goes to a fresh version folder, and a table only changes when a
-row naming that folder is appended to the store's manifest (itself an append-only
-Parquet table, one small file per commit). A failed write or a failed check before
+row naming that folder is added to the store's manifest (an append-only set of
+small Parquet folders, one per commit, so concurrent jobs never share an output
+folder). A failed write or a failed check before
 the commit leaves the previous version readable; several tables can be committed
 together in one manifest file, so readers never see one without the other.
 
@@ -70,7 +71,7 @@ class TableStore:
 
     def _manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.manifest_path}/*")
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -117,7 +118,8 @@ class TableStore:
         if not rows:
             return
         entries = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        entries.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        folder = f"{self.manifest_path}/{base:020d}-{uuid.uuid4().hex[:12]}"
+        entries.coalesce(1).write.mode("errorifexists").parquet(folder)
 
     def overwrite(self, table_name: str, df: DataFrame, tag: str | None = None) -> None:
         """Replace a table atomically."""
