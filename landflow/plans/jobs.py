@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from landflow.config import DEFAULT, Params
 from landflow.operators import analyses as A
@@ -587,8 +586,6 @@ def resolve_scope_geocodes(spark, input_dir, warehouse=None) -> DataFrame:
     return M.resolve_scope_geocodes(raw.export_scope, w.dim_municipality)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-
 
 # --- further analyses -------------------------------------------------------------
 

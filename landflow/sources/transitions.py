@@ -21,7 +21,6 @@ EXPORT_PATH = r"^transition/([^/]+)/([^/]+)\.csv$"
 # A quoted CSV field, with doubled quotes as the escape of a quote.
 QUOTED_FIELD = r'"([^"]|"")*"'
 FLOW_RECORD = "f1 STRING, f2 STRING, f3 STRING"
-LINE_COLUMNS = ["file_path", "line_no", "line"]
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
