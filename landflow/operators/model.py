@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landflow.functions import deepest_label
-from landflow.operators.ordering import exclusive_prefix, materialize
+from landflow.operators.ordering import exclusive_prefix
+from landflow.sources.shared import materialize
 from landflow.schemas import (
     AREA,
     CLASS_LEVELS,

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import functools
 import math
-import uuid
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -20,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landflow.sources.shared import materialize
+
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 512
 SAMPLES_PER_RANGE = 20
@@ -69,29 +70,6 @@ def _range_index(cols, desc, bounds, lo, hi) -> Column:
     ).otherwise(_range_index(cols, desc, bounds, lo, mid - 1))
 
 
-def shared_folder(spark) -> str | None:
-    """The session's shared checkpoint folder, if one is configured."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    return configured or spark.sparkContext.getCheckpointDir()
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate by writing it to the shared folder.
-
-    The rows are written once as Parquet under the session's ``spark.checkpoint.dir``
-    and read back, so every later reference is a plain scan with exact size
-    statistics, and the files survive the loss of an executor. Without a shared
-    folder the (deterministic) plan is returned as is and recomputed where reused.
-    """
-    spark = df.sparkSession
-    root = shared_folder(spark)
-    if not root:
-        return df
-    path = f"{root.rstrip('/')}/landflow-intermediate/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def exclusive_prefix(
     df: DataFrame,
     order: Sequence[str],

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from landflow.config import DEFAULT, Params
 from landflow.operators import model, quality
-from landflow.operators.ordering import materialize
+from landflow.sources.shared import materialize
 from landflow.schemas import PRIMARY_KEYS, WAREHOUSE_TABLES
 from landflow.sources import (
     RawTables,

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landflow.sources.shared import shared_folder
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -47,15 +49,8 @@ class PendingWrite:
 
 
 def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
-    """Shared folder for tables and checkpoints: the argument, else ``spark.checkpoint.dir``."""
-    if explicit:
-        return explicit.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise ValueError(
-            "no shared folder: pass one explicitly or set spark.checkpoint.dir on the session"
-        )
-    return configured.rstrip("/")
+    """Shared folder for tables: the argument, else the session's shared folder."""
+    return explicit.rstrip("/") if explicit else shared_folder(spark)
 
 
 class TableStore:
