@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ LEAST_SHARED = 5
 #: Estimates this far below the limit are dropped unseen: more than four standard deviations.
 ESTIMATE_SLACK = 0.3
 CACHED_WORDS = 1_000_000
+#: Bits of the map that tells tasks which documents' full sets are needed: 8 MB, whatever the corpus.
+MARKS = 1 << 26
 #: Most classes, and shingles, of a group's block; two blocks are compared at a time, so many columns at once.
 BLOCK_MEMBERS, BLOCK_SHINGLES, COLUMNS = 256, 4_000_000, 4096
 
@@ -84,16 +87,32 @@ def sketches(text: str | Column, size: int) -> Column:
     return sketch(text)
 
 
-def shingle_sets(text: str | Column, size: int) -> Column:
-    """Column function: the full set of shingle hashes."""
+def marked_keys(rows: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for every ``row_key``. Other keys may share a bit, so it only rules out."""
+    bit = F.col("row_key").bitwiseAND(MARKS - 1)
+    words = rows.groupBy(F.shiftright(bit, 5).cast("int").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(31).cast("int"))).alias("bits")).toPandas()
+    marks = np.zeros(MARKS // 32, np.uint32)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    return marks
 
-    @F.pandas_udf("array<long>")
-    def full(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+
+def shingle_sets(text: Column, row_key: Column, marks: Broadcast, size: int) -> Column:
+    """Column function: ``node`` and the full set of ``shingles`` of rows with a marked key, null for others."""
+    import xxhash
+
+    @F.pandas_udf("node binary, shingles array<long>")
+    def full(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(size)
-        for texts in batches:
-            yield pd.Series([shingles(t) for t in texts], dtype=object)
+        for texts, keys in batches:
+            bit = keys.to_numpy(np.int64) & (MARKS - 1)
+            marked = (marks.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1
+            sets = [shingles(t) if m else None for t, m in zip(texts, marked)]
+            yield pd.DataFrame({
+                "node": pd.Series([None if s is None else xxhash.xxh3_128_digest(s.tobytes()) for s in sets], dtype=object),
+                "shingles": pd.Series(sets, dtype=object)})
 
-    return full(text)
+    return full(text, row_key)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -123,19 +142,19 @@ def _row_key() -> Column:
 
 
 def _inverted_lists(classes: DataFrame) -> DataFrame:
-    """``key`` and ``node``: the lists that can bring similar classes together.
+    """``key`` and ``row_key``: the lists that can bring similar classes together.
 
     A class that shares fewer pairs than similar sets must share appears in no list.
     Of the others, the longest lists are left out as far as that number allows, which
     removes passages that many documents quote.
     """
     pairs = F.transform(F.slice("sketch", 2, SKETCH), lambda v, i: F.xxhash64(F.get("sketch", i), v))
-    entries = classes.select("node", "n", F.explode(pairs).alias("key"))
+    entries = classes.select("row_key", "n", F.explode(pairs).alias("key"))
     lengths = entries.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    shared = entries.join(lengths, "key").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("lists"))
+    shared = entries.join(lengths, "key").groupBy("row_key", "n").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("lists"))
     least = F.when(F.col("n") < SKETCH, F.greatest(F.ceil(0.6 * F.col("n") - 1), F.lit(1))).otherwise(LEAST_SHARED)
     kept = F.slice("lists", F.lit(1), F.greatest(F.size("lists") - least + 1, F.lit(0)).cast("int"))
-    return shared.select("node", F.explode(kept).alias("l")).select("l.key", "node")
+    return shared.select("row_key", F.explode(kept).alias("l")).select("l.key", "row_key")
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -184,29 +203,34 @@ def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Members of each ``head``'s group, dealt into blocks; every two blocks meet as ``i`` and ``j``."""
+def _in_blocks(members: DataFrame, values: DataFrame) -> DataFrame:
+    """Members of each ``head``'s group, dealt into blocks; every two blocks meet as ``i`` and ``j``.
+
+    Only then do the members' ``values`` join them by ``node``, so these move as little as possible.
+    """
     sizes = members.groupBy("head").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = members.join(sizes, "head").withColumn("own", own)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("own", "other", "blocks")
+    pairs = dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+    return pairs.drop("own", "other", "blocks").join(values, "node")
 
 
-def _with_partners(members: DataFrame, percent: int) -> DataFrame:
-    """``head`` and ``node`` of members whose estimate with another member comes near the limit."""
+def _with_partners(members: DataFrame, drawn: DataFrame, percent: int) -> DataFrame:
+    """Members whose estimate with another member of their group comes near the limit."""
 
     def estimate(group: pd.DataFrame) -> pd.DataFrame:
         near = _estimates(group["sketch"].tolist()) >= percent / 100 - ESTIMATE_SLACK
         n = group["n"].to_numpy()
         near &= 100 * np.minimum.outer(n, n) >= percent * np.maximum.outer(n, n)
-        return group.loc[near.sum(1) > 1, ["head", "node"]]
+        return group.loc[near.sum(1) > 1, ["head", "node", "n"]]
 
-    return _in_blocks(members).groupBy("head", "i", "j").applyInPandas(estimate, "head binary, node binary").distinct()
+    blocks = _in_blocks(members, drawn).groupBy("head", "i", "j")
+    return blocks.applyInPandas(estimate, "head long, node binary, n long").distinct()
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``–``b`` that connect all members whose full sets are similar."""
 
     def confirm(group: pd.DataFrame) -> pd.DataFrame:
@@ -215,7 +239,7 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
         node = group["node"].to_numpy()
         return pd.DataFrame({"a": [node[a] for a, _ in links], "b": [node[b] for _, b in links]}, dtype=object)
 
-    return _in_blocks(members).groupBy("head", "i", "j").applyInPandas(confirm, "a binary, b binary").distinct()
+    return _in_blocks(members, sets).groupBy("head", "i", "j").applyInPandas(confirm, "a binary, b binary").distinct()
 
 
 def group_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -232,14 +256,14 @@ def group_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
     # Lists with the same head overlap, so their classes meet once, as that head's group.
     lists = materialize(_inverted_lists(classes))
-    heads = lists.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("length")).where("length > 1")
-    members = lists.join(heads, "key").select("head", "node").distinct()
-    near = materialize(_with_partners(members.join(classes.select("node", "n", "sketch"), "node"), percent))
+    heads = lists.groupBy("key").agg(F.min("row_key").alias("head"), F.count("*").alias("length")).where("length > 1")
+    members = lists.join(heads, "key").select("head", "row_key").distinct().join(classes.drop("sketch"), "row_key")
+    near = materialize(_with_partners(members.select("head", "node", "n"), classes.select("node", "sketch"), percent))
     # The full sets come from one document of each class.
-    wanted = materialize(near.select("node").distinct().join(classes.select("node", "row_key", "n"), "node"))
-    texts = docs.select(_row_key().alias("row_key"), "text").join(wanted, "row_key")
-    sets = materialize(texts.select("node", "n", shingle_sets("text", size).alias("shingles")))
-    roots = components(_links(near.join(sets, "node"), percent))
+    wanted = marked_keys(near.select("node").distinct().join(classes.select("node", "row_key"), "node"))
+    marks = docs.sparkSession.sparkContext.broadcast(wanted)
+    sets = materialize(docs.select(shingle_sets(F.col("text"), _row_key(), marks, size).alias("s")).where("s.node is not null").select("s.*"))
+    roots = components(_links(near, sets, percent))
     grouped = rows.select("doc_id", "row_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("node")).alias("node"))
     return grouped.join(roots, "node", "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("root", "node").alias("group"))
