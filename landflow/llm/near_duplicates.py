@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landflow.llm.batches import in_small_batches
 from landflow.sources.shared import materialize
 
 SHINGLE_WORDS = 5
@@ -28,7 +29,7 @@ SKETCH = 32
 LEAST_SHARED = 5
 #: Estimates this far below the limit are dropped unseen: more than four standard deviations.
 ESTIMATE_SLACK = 0.3
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 #: Bits of the map that tells tasks which documents' full sets are needed: 8 MB, whatever the corpus.
 MARKS = 1 << 26
 #: Most classes, and shingles, of a group's block; two blocks are compared at a time, so many columns at once.
@@ -249,7 +250,7 @@ def group_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     Texts that are null or without words have no group. Other columns are ignored;
     repeated rows share a group.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs.select("doc_id", "text"))
     drawn = docs.select("doc_id", _row_key().alias("row_key"), sketches("text", size).alias("s"))
     rows = materialize(drawn.select("doc_id", "row_key", "s.*"))
     classes = materialize(rows.where("n > 0").groupBy("node").agg(

@@ -18,13 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landflow.llm.batches import in_small_batches
+
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 NO_PAIR = np.iinfo(np.int64).max
 #: Words that a task remembers before it starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 #: Characters of text that are turned into ids at a time.
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 2_000_000
 
 
 def _one_byte(error: UnicodeDecodeError):
@@ -272,12 +274,12 @@ def decoder(model: bytes):
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """The documents with ``ids``, packed; a column of that name is replaced."""
-    return docs.withColumn("ids", encoder(model)("text"))
+    return in_small_batches(docs).withColumn("ids", encoder(model)("text"))
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """Encoded documents with ``decoded``, the text of their ``ids``."""
-    return encoded.withColumn("decoded", decoder(model)("ids"))
+    return in_small_batches(encoded).withColumn("decoded", decoder(model)("ids"))
 
 
 def token_round_trip(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landflow.llm.batches import in_small_batches
 from landflow.llm.labelled import held_out, training_sample
 
 WIDTH, FILTERS = 5, 16
@@ -121,7 +122,7 @@ def quality_score(network: ByteNetwork):
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        sizes = texts.str.len().fillna(0).cumsum() // 2_000_000
+        sizes = texts.str.len().fillna(0).cumsum() // 1_000_000
         return pd.Series(np.concatenate([network.score(part.tolist()) for _, part in texts.groupby(sizes.to_numpy())]))
 
     return score
@@ -131,5 +132,5 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: whether it was held out from training, its score, and the predicted label."""
     docs = spark.read.parquet(f"{input_dir}/documents.parquet").select("doc_id", "text")
     network = train(docs, spark.read.parquet(f"{input_dir}/labels.parquet"))
-    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(network)("text").alias("score"))
+    scored = in_small_batches(docs).select("doc_id", held_out().alias("held_out"), quality_score(network)("text").alias("score"))
     return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landflow.llm.batches import in_small_batches
 from landflow.llm.pieces import PieceCodec, _chunks
 from landflow.sources.store import TableStore
 
@@ -44,7 +45,7 @@ def signed_totals(changes: DataFrame, model: bytes, tokenizer: str) -> DataFrame
     sign = F.coalesce(
         F.create_map(*[F.lit(x) for pair in SIGNS.items() for x in pair])[F.col("change_type")],
         F.raise_error(F.concat(F.lit("unknown change type: "), F.coalesce("change_type", F.lit("null")))).cast("int"))
-    counted = changes.select("source", "lang", F.lit(tokenizer).alias("tokenizer"), sign.alias("sign"),
+    counted = in_small_batches(changes).select("source", "lang", F.lit(tokenizer).alias("tokenizer"), sign.alias("sign"),
                              token_counter(model)("text").alias("tokens"))
     return counted.groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
 

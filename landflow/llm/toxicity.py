@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landflow.llm.batches import in_small_batches
 from landflow.llm.labelled import held_out, training_sample
 
 #: Words that put a toxic document in a category. The last category is the label itself.
@@ -27,6 +28,8 @@ LAST = "toxic"
 #: Word beginnings of this length are terms too: they catch inflected and compound forms.
 STEM = 5
 TRAIN_DOCUMENTS, TRAIN_CHARS = 4000, 20_000
+#: Terms whose shares differ by fewer standard errors are taken for chance.
+LEAST_ERRORS = 4
 TERMS, LEAST_DOCUMENTS, FOLDS, STEPS = 400, 5, 3, 150
 
 
@@ -45,7 +48,7 @@ def telling_terms(terms: Sequence[set[str]], labels: np.ndarray, most: int = TER
     n = np.array([[s[t] for t in names] for s in seen])
     share = n.sum(0) / sizes.sum()
     score = np.abs(n[1] / sizes[1] - n[0] / sizes[0]) / np.sqrt(share * (1 - share) * (1 / sizes).sum() + 1e-12)
-    return [names[i] for i in np.argsort(-score, kind="stable")[:most]]
+    return [names[i] for i in np.argsort(-score, kind="stable")[:most] if score[i] >= LEAST_ERRORS]
 
 
 def fit_linear(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = STEPS, penalty: float = 1e-4) -> np.ndarray:
@@ -126,5 +129,5 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: whether it was held out from training, its probabilities, and whether it counts as toxic."""
     docs = spark.read.parquet(f"{input_dir}/documents.parquet").select("doc_id", "text")
     chain = train(docs, spark.read.parquet(f"{input_dir}/labels.parquet"))
-    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(chain)("text").alias("p"))
+    scored = in_small_batches(docs).select("doc_id", held_out().alias("held_out"), toxicity_score(chain)("text").alias("p"))
     return scored.select("doc_id", "held_out", "p.*", (F.col(f"p.{LAST}") >= 0.5).cast("int").alias("predicted"))
