@@ -211,11 +211,16 @@ def reconcile_chain(
     ``target_ids`` holds the target's class ids. Only geocodes with rows in every
     standard period are reported.
     """
-    ids = [r["class_id"] for r in target_ids.select("class_id").limit(1000).collect()]
+    ids = target_ids.select("class_id").distinct()
+
+    def marked(df: DataFrame, column: str, mark: str) -> DataFrame:
+        return df.join(ids.select(F.col("class_id").alias(column), F.lit(True).alias(mark)), column, "left")
+
     periods = list(periods)
     flows = fact_transition.where(F.col("period").isin(periods))
-    into = F.col("class_id_to").isin(ids) & ~F.col("class_id_from").isin(ids)
-    out_of = F.col("class_id_from").isin(ids) & ~F.col("class_id_to").isin(ids)
+    flows = marked(marked(flows, "class_id_to", "_to"), "class_id_from", "_from")
+    into = F.col("_to").isNotNull() & F.col("_from").isNull()
+    out_of = F.col("_from").isNotNull() & F.col("_to").isNull()
     zero = F.lit(0).cast(AREA_SUM)
     signed = F.when(into, F.col("area_ha")).when(out_of, -F.col("area_ha")).otherwise(zero)
     net = flows.groupBy("geocode").agg(
@@ -223,7 +228,8 @@ def reconcile_chain(
         F.sum(signed).cast(T.DecimalType(31, 6)).alias("net_flow_ha"),
     ).where(F.col("_periods") == len(set(periods)))
     stock = (
-        fact_coverage.where(F.col("class_id").isin(ids) & F.col("year").isin(first_year, last_year))
+        fact_coverage.where(F.col("year").isin(first_year, last_year))
+        .join(ids, "class_id", "left_semi")
         .groupBy("geocode")
         .agg(
             F.sum(F.when(F.col("year") == last_year, F.col("area_ha"))).alias("_last"),

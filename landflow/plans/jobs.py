@@ -98,18 +98,19 @@ def load_coverage(
 def load_transitions(spark: SparkSession, input_dir: str, store: TableStore | None = None, params: Params | None = None) -> DataFrame:
     """Parse the exports of scoped folders into ``staging_transition``.
 
-    Scoped folders without data are reported and skipped; a malformed record or a
+    Scoped folders without data are skipped and listed in the table ``missing_sources``; a malformed record or a
     folder that resolves to no municipality fails the job before anything is replaced.
     """
     p = _params(params)
     raw = read_raw(spark, input_dir)
-    missing = _missing_sources(raw.transition_lines, raw.export_scope).limit(100).collect()
-    if missing:
-        log.warning("scoped export folders without data: %s", [(r.slug, r.reason) for r in missing])
     dim = M.build_dim_municipality(stage_population(raw.population_sheet), p.anchor, p.k)
     staged = W.stage_transitions_for_scope(raw.transition_lines, raw.export_scope, dim)
     store = store or W.default_store(spark, input_dir)
-    store.overwrite("staging_transition", staged)
+    report = store.stage("missing_sources", _missing_sources(raw.transition_lines, raw.export_scope))
+    missing = store.read_pending(report).count()
+    if missing:
+        log.warning("%d scoped export folders have no data; see table missing_sources", missing)
+    store.commit([report, store.stage("staging_transition", staged)])
     return store.read("staging_transition")
 
 
@@ -369,14 +370,16 @@ def list_periods(spark, input_dir, warehouse=None, params=None) -> DataFrame:
 def slice_result(spark, input_dir, municipalities: Sequence[str] | None = None, warehouse=None, params=None) -> DataFrame:
     """The comparison-group ranking filtered to selected names after ranking.
 
-    By default the selection is every comparison municipality but the anchor.
+    By default the selection is every comparison municipality but those of the anchor's name.
     """
     p = _params(params)
     w = _warehouse(spark, input_dir, p, warehouse)
     ranked = A.rank_by_flow(w.fact_transition, w.dim_class, w.dim_municipality, p.origin_pt, p.target_pt)
     if municipalities is None:
-        selection = w.dim_municipality.where(F.col("is_comparison_group") & (F.col("geocode") != p.anchor)).select(
-            "municipality"
+        # Names repeat across states, and the selection is by name.
+        anchor = w.dim_municipality.where(F.col("geocode") == p.anchor).select("municipality")
+        selection = w.dim_municipality.where("is_comparison_group").select("municipality").join(
+            anchor, "municipality", "left_anti"
         )
         return R.slice_result(ranked, "municipality", selection)
     return R.slice_result(ranked, "municipality", municipalities)
@@ -421,9 +424,9 @@ def check_row_count(spark, input_dir, expected_coverage: int | None = None, expe
     """Row counts of the coverage sheet (before any scope) and of the staged population."""
     p = DEFAULT
     raw = read_raw(spark, input_dir)
-    coverage = Q.check_row_count(raw.coverage_sheet, expected_coverage or p.expected_coverage_rows, "coverage_rows")
+    coverage = Q.check_row_count(raw.coverage_sheet, p.expected_coverage_rows if expected_coverage is None else expected_coverage, "coverage_rows")
     population = Q.check_row_count(
-        stage_population(raw.population_sheet, states), expected_population or p.expected_population_rows,
+        stage_population(raw.population_sheet, states), p.expected_population_rows if expected_population is None else expected_population,
         "population_rows",
     )
     return coverage.unionByName(population)
@@ -459,7 +462,7 @@ def check_distinct_count(spark, input_dir, expected: int | None = None, warehous
 def check_value_set(spark, input_dir, expected: Sequence[str] | None = None, warehouse=None) -> DataFrame:
     """Staged flow periods against the expected set: unexpected and missing values."""
     w = _warehouse(spark, input_dir, DEFAULT, warehouse)
-    return Q.check_value_set(w.staging_transition, "period", expected or DEFAULT.periods)
+    return Q.check_value_set(w.staging_transition, "period", DEFAULT.periods if expected is None else expected)
 
 
 def check_point_value(spark, input_dir, geocode=None, expected=None, bounds=None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from landflow.config import DEFAULT, Params
 from landflow.operators import model, quality
 from landflow.sources.shared import materialize
+from landflow.sources.store import PendingWrite
 from landflow.schemas import PRIMARY_KEYS, WAREHOUSE_TABLES
 from landflow.sources import (
     RawTables,
@@ -138,33 +139,45 @@ def _check_table(store: TableStore, name: str, pending, extra: list[DataFrame] =
     quality.raise_on_failures(out, f"check of {name} failed")
 
 
-def _write_checked(store: TableStore, name: str, df: DataFrame, extra=None) -> DataFrame:
-    """Stage, check, then commit one table; returns the committed version."""
+def _stage_checked(store: TableStore, name: str, df: DataFrame, extra=None) -> PendingWrite:
+    """Write a version of one table and check it; nothing is current until it is committed."""
     pending = store.stage(name, df)
     _check_table(store, name, pending, extra(store.read_pending(pending)) if extra else [])
+    return pending
+
+
+def _write_checked(store: TableStore, name: str, df: DataFrame, extra=None) -> DataFrame:
+    """Stage, check, then commit one table; returns the committed version."""
+    pending = _stage_checked(store, name, df, extra)
     store.commit([pending])
     return store.read_pending(pending)
 
 
 def build_warehouse(raw: RawTables, store: TableStore, params: Params = DEFAULT) -> DataFrame:
-    """Write the seven tables in dependency order, checking each before it is committed.
+    """Write the seven tables in dependency order and make them current in one commit.
 
-    Each table is written to a fresh version, read back for its key, not-null,
-    foreign-key and class-name checks, and only then committed; a failed check
-    raises and leaves the previous versions current. Later steps read the
-    committed tables, so lineage is cut at every table. Returns
-    ``table_name, row_count``.
+    Each table is written to a fresh version and read back for its key, not-null,
+    foreign-key and class-name checks; later steps read that version. A failed check
+    raises and leaves all previous versions current, so ids always agree between
+    tables. Scoped folders without data become the table ``missing_sources``.
+    Returns ``table_name, row_count``.
     """
-    staging_population = _write_checked(
-        store, "staging_population", stage_population(raw.population_sheet, params.population_states)
+    pending = []
+
+    def write(name: str, df: DataFrame, extra=None) -> DataFrame:
+        pending.append(_stage_checked(store, name, df, extra))
+        return store.read_pending(pending[-1])
+
+    staging_population = write(
+        "staging_population", stage_population(raw.population_sheet, params.population_states)
     )
 
-    dim_municipality = _write_checked(
-        store, "dim_municipality", model.build_dim_municipality(staging_population, params.anchor, params.k)
+    dim_municipality = write(
+        "dim_municipality", model.build_dim_municipality(staging_population, params.anchor, params.k)
     )
 
-    staging_coverage = _write_checked(
-        store, "staging_coverage", stage_coverage(raw.coverage_sheet, years=params.year_columns)
+    staging_coverage = write(
+        "staging_coverage", stage_coverage(raw.coverage_sheet, years=params.year_columns)
     )
 
     def class_names_unique(staged: DataFrame) -> list[DataFrame]:
@@ -174,8 +187,7 @@ def build_warehouse(raw: RawTables, store: TableStore, params: Params = DEFAULT)
         )
         return [en.select((F.col("n") == 0).alias("passed")), pt.select((F.col("n") == 0).alias("passed"))]
 
-    dim_class = _write_checked(
-        store,
+    dim_class = write(
         "dim_class",
         model.build_dim_class_from_paths(model.class_paths(staging_coverage), raw.class_labels),
         class_names_unique,
@@ -194,16 +206,16 @@ def build_warehouse(raw: RawTables, store: TableStore, params: Params = DEFAULT)
             ("fact_coverage.class_id", staged, "class_id", dim_class, "class_id"),
         ]).select("passed")]
 
-    fact_coverage = _write_checked(
-        store, "fact_coverage", model.build_fact_coverage(staging_coverage, dim_class, dim_municipality), coverage_refs
+    fact_coverage = write(
+        "fact_coverage", model.build_fact_coverage(staging_coverage, dim_class, dim_municipality), coverage_refs
     )
 
-    missing = missing_sources(raw.transition_lines, raw.export_scope).limit(100).collect()
+    pending.append(store.stage("missing_sources", missing_sources(raw.transition_lines, raw.export_scope)))
+    missing = store.read_pending(pending[-1]).count()
     if missing:
-        log.warning("scoped export folders without data: %s", [(r.slug, r.reason) for r in missing])
+        log.warning("%d scoped export folders have no data; see table missing_sources", missing)
 
-    staging_transition = _write_checked(
-        store,
+    staging_transition = write(
         "staging_transition",
         stage_transitions_for_scope(raw.transition_lines, raw.export_scope, dim_municipality),
     )
@@ -219,10 +231,11 @@ def build_warehouse(raw: RawTables, store: TableStore, params: Params = DEFAULT)
             ("fact_transition.class_id_to", staged, "class_id_to", dim_class, "class_id"),
         ]).select("passed")]
 
-    _write_checked(
-        store, "fact_transition", model.build_fact_transition(staging_transition, dim_class), transition_refs
+    write(
+        "fact_transition", model.build_fact_transition(staging_transition, dim_class), transition_refs
     )
 
+    store.commit(pending)
     return row_counts(store)
 
 

@@ -71,7 +71,7 @@ def start_ingest(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_batch(store, batch, export_scope, dim_municipality, tag=f"{name}:{batch_id}")
+        load_batch(store, batch, export_scope, dim_municipality)
 
     writer = lines.writeStream.queryName(name).option("checkpointLocation", checkpoint_location).foreachBatch(load)
     if available_now:

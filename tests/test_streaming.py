@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from landflow.operators import model
@@ -90,3 +91,31 @@ def test_merging_a_population_batch_twice_changes_nothing(spark, scratch):
     assert len(once) == 6
     assert (3100101, "Alfa", "MG", 1001, False) in once
     assert sum(1 for r in once if r[4]) == 4
+
+
+def test_a_file_split_over_batches_loses_no_line(spark, scratch):
+    raw = raw_tables(spark)
+    dim = model.build_dim_municipality(stage_population(raw.population_sheet, ["SP"]), PARAMS.anchor, PARAMS.k)
+    store = TableStore(spark, scratch)
+    for part in ("line_no % 2 = 1", "line_no % 2 = 0", "true"):
+        load_batch(store, raw.transition_lines.where(part), raw.export_scope, dim)
+    assert rows(staged_transitions(store)) == rows(stage_transitions_for_scope(raw.transition_lines, raw.export_scope, dim))
+
+
+def test_a_build_that_fails_at_its_last_table_changes_nothing(spark, scratch, monkeypatch):
+    from landflow.plans import warehouse as W
+
+    raw, store = raw_tables(spark), TableStore(spark, scratch)
+    W.build_warehouse(raw, store, PARAMS)
+    before = {name: store._entries(name)[-1].version for name in W.TABLE_ORDER}
+    check = W._check_table
+
+    def fail_last(store, name, *rest):
+        if name == "fact_transition":
+            raise RuntimeError("refused")
+        check(store, name, *rest)
+
+    monkeypatch.setattr(W, "_check_table", fail_last)
+    with pytest.raises(RuntimeError):
+        W.build_warehouse(raw, store, PARAMS)
+    assert {name: store._entries(name)[-1].version for name in W.TABLE_ORDER} == before
