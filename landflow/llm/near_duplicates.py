@@ -98,6 +98,21 @@ def marked_keys(rows: DataFrame) -> np.ndarray:
     return marks
 
 
+def _marked(keys: pd.Series, marks: Broadcast) -> np.ndarray:
+    bit = keys.to_numpy(np.int64) & (MARKS - 1)
+    return (marks.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
+
+
+def is_marked(row_key: Column, marks: Broadcast) -> Column:
+    """Column function: whether the key's bit is set. False rules the key out."""
+
+    @F.pandas_udf("boolean")
+    def look(keys: pd.Series) -> pd.Series:
+        return pd.Series(_marked(keys, marks))
+
+    return look(row_key)
+
+
 def shingle_sets(text: Column, row_key: Column, marks: Broadcast, size: int) -> Column:
     """Column function: ``node`` and the full set of ``shingles`` of rows with a marked key, null for others."""
     import xxhash
@@ -106,9 +121,7 @@ def shingle_sets(text: Column, row_key: Column, marks: Broadcast, size: int) ->
     def full(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(size)
         for texts, keys in batches:
-            bit = keys.to_numpy(np.int64) & (MARKS - 1)
-            marked = (marks.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1
-            sets = [shingles(t) if m else None for t, m in zip(texts, marked)]
+            sets = [shingles(t) if m else None for t, m in zip(texts, _marked(keys, marks))]
             yield pd.DataFrame({
                 "node": pd.Series([None if s is None else xxhash.xxh3_128_digest(s.tobytes()) for s in sets], dtype=object),
                 "shingles": pd.Series(sets, dtype=object)})
@@ -285,11 +298,15 @@ def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     keys = kept.where("group is not null").groupBy("group").agg(F.min("row_key").alias("_key"), F.count("*").alias("_rows"))
     once = materialize(keys.select("_key", "_rows").unionByName(
         kept.where("group is null").select(F.col("row_key").alias("_key"), F.lit(1).cast("long").alias("_rows")).distinct()))
-    stay = docs.withColumn("_key", _row_key()).join(once, "_key")
-    if once.where("_rows > 1").isEmpty():
-        return stay.select(*docs.columns)
-    repeated = stay.where("_rows > 1").dropDuplicates(["_key"])
-    return stay.where("_rows = 1").unionByName(repeated).select(*docs.columns)
+    # Most documents stay, and the map shows which surely do. Only the texts of the others move to meet the keys.
+    gone = grouped.select("row_key").join(once.select(F.col("_key").alias("row_key")), "row_key", "left_anti")
+    repeated = once.where("_rows > 1").select(F.col("_key").alias("row_key"))
+    marks = docs.sparkSession.sparkContext.broadcast(marked_keys(gone.unionByName(repeated)))
+    doubtful = docs.where(is_marked(_row_key(), marks)).withColumn("_key", _row_key()).join(once, "_key")
+    stay = docs.where(~is_marked(_row_key(), marks)).unionByName(doubtful.where("_rows = 1").select(*docs.columns))
+    if repeated.isEmpty():
+        return stay
+    return stay.unionByName(doubtful.where("_rows > 1").dropDuplicates(["_key"]).select(*docs.columns))
 
 
 def duplicate_report(spark: SparkSession, input_dir: str, size: int = 4) -> DataFrame:
