@@ -4,8 +4,8 @@ A document is the set of its word shingles. Documents with equal sets form a cla
 all work is on classes. The k smallest hashes of a set are its sketch. Sets that overlap
 much share many neighbouring pairs of sketch values, so inverted lists hold classes by
 such pairs. What the lists bring together is estimated on the union's sketch, then
-confirmed on the full sets. Large groups are compared block by block, and only the links
-that hold a group together leave a task.
+confirmed on the full sets. A large group is compared within blocks first; only what these
+leave unconnected meets the whole group, and only links that hold a group together leave a task.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ CACHED_WORDS = 200_000
 MARKS = 1 << 26
 #: Most classes, and shingles, of a group's block; two blocks are compared at a time, so many columns at once.
 BLOCK_MEMBERS, BLOCK_SHINGLES, COLUMNS = 256, 4_000_000, 4096
+#: Members, on average, that all blocks of a group share.
+PIVOTS = 8
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -217,22 +219,47 @@ def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _in_blocks(members: DataFrame, values: DataFrame) -> DataFrame:
-    """Members of each ``head``'s group, dealt into blocks; every two blocks meet as ``i`` and ``j``.
+def _blocks() -> Column:
+    """Number of blocks that hold a group's members, as an aggregate."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+
+
+def _block_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _each(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+
+
+def _within_blocks(members: DataFrame) -> DataFrame:
+    """Members of each ``head``'s group, dealt into blocks ``i``. A few pivots are in every block and tie them together."""
+    sizes = members.groupBy("head").agg(_blocks().alias("blocks"), F.count("*").alias("size"))
+    pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("size")) < PIVOTS
+    places = F.when(pivot, _each("blocks")).otherwise(F.array(_block_of("blocks")))
+    return members.join(sizes, "head").select("head", "node", "n", F.explode(places).alias("i"), F.lit(0).cast("long").alias("j"))
+
+
+def _with_all(rest: DataFrame, members: DataFrame) -> DataFrame:
+    """Blocks ``i`` and ``j`` in which every member of ``rest`` meets all members of its group."""
+    sizes = (rest.groupBy("head").agg(_blocks().alias("rest_blocks"))
+             .join(members.groupBy("head").agg(_blocks().alias("blocks")), "head"))
+    one = rest.join(sizes, "head").select("head", "node", "n", F.explode(_each("blocks")).alias("i"), _block_of("rest_blocks").alias("j"))
+    other = members.join(sizes, "head").select("head", "node", "n", _block_of("blocks").alias("i"), F.explode(_each("rest_blocks")).alias("j"))
+    return one.unionByName(other).distinct()
 
-    Only then do the members' ``values`` join them by ``node``, so these move as little as possible.
-    """
-    sizes = members.groupBy("head").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = members.join(sizes, "head").withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    pairs = dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-    return pairs.drop("own", "other", "blocks").join(values, "node")
+
+def _in_large_groups(members: DataFrame) -> DataFrame:
+    """Members of groups that fill more than one block."""
+    large = members.groupBy("head").agg(_blocks().alias("blocks")).where("blocks > 1").select("head")
+    return members.join(large, "head", "left_semi")
 
 
 def _with_partners(members: DataFrame, drawn: DataFrame, percent: int) -> DataFrame:
-    """Members whose estimate with another member of their group comes near the limit."""
+    """Members whose estimate with another member of their group comes near the limit.
+
+    Most members of a large group find a partner in their own block. Only the rest meet the whole group.
+    """
 
     def estimate(group: pd.DataFrame) -> pd.DataFrame:
         near = _estimates(group["sketch"].tolist()) >= percent / 100 - ESTIMATE_SLACK
@@ -240,12 +267,30 @@ def _with_partners(members: DataFrame, drawn: DataFrame, percent: int) -> DataFr
         near &= 100 * np.minimum.outer(n, n) >= percent * np.maximum.outer(n, n)
         return group.loc[near.sum(1) > 1, ["head", "node", "n"]]
 
-    blocks = _in_blocks(members, drawn).groupBy("head", "i", "j")
-    return blocks.applyInPandas(estimate, "head long, node binary, n long").distinct()
+    def near(blocks: DataFrame) -> DataFrame:
+        # The sketches join last, so they move as little as possible.
+        found = blocks.join(drawn, "node").groupBy("head", "i", "j").applyInPandas(estimate, "head long, node binary, n long")
+        return found.distinct()
+
+    found = materialize(near(_within_blocks(members)))
+    rest = materialize(_in_large_groups(members).join(found, ["head", "node"], "left_anti"))
+    return found if rest.isEmpty() else materialize(found.unionByName(near(_with_all(rest, members))).distinct())
+
 
+def _outside_largest(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of large groups that are not yet connected with most of their group."""
+    rooted = materialize(_in_large_groups(members).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    largest = (rooted.groupBy("head", "root").agg(F.count("*").alias("size"))
+               .groupBy("head").agg(F.max(F.struct("size", "root"))["root"].alias("largest")))
+    return rooted.join(largest, "head").where("root <> largest").select("head", "node", "n")
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``–``b`` that connect all members whose full sets are similar."""
+
+def _connected(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``root`` of all members linked by their full sets.
+
+    Blocks link most of a large group. What is connected needs no further links, so
+    only members outside a group's largest part are compared with the whole group.
+    """
 
     def confirm(group: pd.DataFrame) -> pd.DataFrame:
         common, n = _common(group["shingles"].tolist()), group["n"].to_numpy()
@@ -253,7 +298,14 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         node = group["node"].to_numpy()
         return pd.DataFrame({"a": [node[a] for a, _ in links], "b": [node[b] for _, b in links]}, dtype=object)
 
-    return _in_blocks(members, sets).groupBy("head", "i", "j").applyInPandas(confirm, "a binary, b binary").distinct()
+    def links(blocks: DataFrame) -> DataFrame:
+        found = blocks.join(sets, "node").groupBy("head", "i", "j").applyInPandas(confirm, "a binary, b binary")
+        return materialize(found.distinct())
+
+    found = links(_within_blocks(members))
+    roots = components(found)
+    rest = materialize(_outside_largest(members, roots))
+    return roots if rest.isEmpty() else components(found.unionByName(links(_with_all(rest, members))))
 
 
 def group_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -272,12 +324,13 @@ def group_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     lists = materialize(_inverted_lists(classes))
     heads = lists.groupBy("key").agg(F.min("row_key").alias("head"), F.count("*").alias("length")).where("length > 1")
     members = lists.join(heads, "key").select("head", "row_key").distinct().join(classes.drop("sketch"), "row_key")
-    near = materialize(_with_partners(members.select("head", "node", "n"), classes.select("node", "sketch"), percent))
+    members = materialize(members.select("head", "node", "n"))
+    near = _with_partners(members, classes.select("node", "sketch"), percent)
     # The full sets come from one document of each class.
     wanted = marked_keys(near.select("node").distinct().join(classes.select("node", "row_key"), "node"))
     marks = docs.sparkSession.sparkContext.broadcast(wanted)
     sets = materialize(docs.select(shingle_sets(F.col("text"), _row_key(), marks, size).alias("s")).where("s.node is not null").select("s.*"))
-    roots = components(_links(near, sets, percent))
+    roots = _connected(near, sets, percent)
     grouped = rows.select("doc_id", "row_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("node")).alias("node"))
     return grouped.join(roots, "node", "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("root", "node").alias("group"))
