@@ -40,8 +40,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="landflow-ckpt-", dir="/tmp"))
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="landflow-work-", dir="/tmp"))
     yield session
     session.stop()
 
