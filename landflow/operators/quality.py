@@ -7,6 +7,7 @@ distributed pass per table; only their small results are ever collected.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 
 from landflow.functions import nfc_differs
 from landflow.schemas import AREA_SUM, NULLABLE, WAREHOUSE_TABLES
+from landflow.sources.shared import materialize
 
 
 class CheckFailed(RuntimeError):
@@ -152,6 +154,8 @@ def check_encoding(export_scope: DataFrame, names: Sequence[tuple[str, DataFrame
     parts = [missing]
     for source, df in names:
         pairs = df.select(F.col("geocode").cast(T.IntegerType()).alias("geocode"), F.col("municipality").alias("name")).distinct()
+        # Written first: Spark would move the Python check below ``distinct``, to every row.
+        pairs = materialize(pairs)
         parts.append(
             pairs.where(nfc_differs(F.col("name"))).select(
                 F.lit(source).alias("source"), "geocode", "name", F.lit("not_nfc").alias("problem")
@@ -168,6 +172,41 @@ def check_encoding(export_scope: DataFrame, names: Sequence[tuple[str, DataFrame
     return out.distinct()
 
 
+def check_texts(
+    sources: dict[str, DataFrame], expected: Sequence[tuple[str, str]], legend: tuple[str, DataFrame]
+) -> DataFrame:
+    """Damaged or unknown texts: ``source, value, problem``, each once; nulls are skipped.
+
+    ``sources`` maps a name to a table of text columns. ``not_nfc``: not in Unicode NFC
+    form. ``replacement_char``: holds U+FFFD. ``missing``: for a pair of ``expected``, a
+    value of the first source that the second lacks, reported for the second.
+    ``not_in_legend``: a value of the named source that the legend's only column lacks.
+    """
+    parts = [
+        df.select(F.explode(F.array(*df.columns)).alias("value")).where("value IS NOT NULL").distinct().select(
+            F.lit(source).alias("source"), "value"
+        )
+        for source, df in sources.items()
+    ]
+    values = materialize(reduce(DataFrame.unionByName, parts))
+
+    def of(source: str) -> DataFrame:
+        return values.where(F.col("source") == source).select("value")
+
+    def found(df: DataFrame, problem: str, source: str | None = None) -> DataFrame:
+        name = F.col("source") if source is None else F.lit(source)
+        return df.select(name.alias("source"), "value", F.lit(problem).alias("problem"))
+
+    labelled, known = legend
+    problems = [
+        found(values.where(nfc_differs("value")), "not_nfc"),
+        found(values.where(F.col("value").contains("\N{REPLACEMENT CHARACTER}")), "replacement_char"),
+        found(of(labelled).join(known.toDF("value"), "value", "left_anti"), "not_in_legend", labelled),
+        *[found(of(a).join(of(b), "value", "left_anti"), "missing", b) for a, b in expected],
+    ]
+    return reduce(DataFrame.unionByName, problems)
+
+
 def reconcile_totals(fact_transition: DataFrame, fact_coverage: DataFrame, tolerance: float) -> DataFrame:
     """Each geocode-period flow total against the geocode's total area at the period start."""
     flows = fact_transition.groupBy("geocode", "period").agg(F.sum("area_ha").cast(AREA_SUM).alias("flow_total_ha"))
@@ -252,6 +291,6 @@ def reconcile_chain(
 
 def raise_on_failures(verdicts: DataFrame, what: str) -> None:
     """Collect a small verdict table and raise :class:`CheckFailed` if any row failed."""
-    failed = verdicts.where(~F.col("passed")).limit(50).collect()
+    failed = verdicts.where(~F.col("passed")).collect()
     if failed:
         raise CheckFailed(f"{what}: " + "; ".join(str(r.asDict()) for r in failed))

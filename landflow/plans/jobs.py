@@ -46,8 +46,9 @@ def _params(params: Params | None, **overrides) -> Params:
     return p
 
 
-def _warehouse(spark: SparkSession, input_dir: str, params: Params, warehouse: W.Warehouse | None = None) -> W.Warehouse:
-    return warehouse or W.derive_warehouse(read_raw(spark, input_dir), params)
+def _warehouse(spark: SparkSession, input_dir: str, params: Params, warehouse: W.Warehouse | None = None,
+               stocks_of: int | None = None) -> W.Warehouse | W.DerivedWarehouse:
+    return warehouse or W.derive_warehouse(read_raw(spark, input_dir), params, stocks_of)
 
 
 # --- loads --------------------------------------------------------------------------
@@ -208,7 +209,7 @@ def publish_analyses(spark: SparkSession, input_dir: str, store: TableStore | No
 def class_series(spark, input_dir, anchor=None, target_en=None, warehouse=None, params=None) -> DataFrame:
     """One municipality's yearly stock of the target class, by year."""
     p = _params(params, anchor=anchor, target_en=target_en)
-    w = _warehouse(spark, input_dir, p, warehouse)
+    w = _warehouse(spark, input_dir, p, warehouse, stocks_of=p.anchor)
     return A.class_series(w.fact_coverage, w.dim_class, p.anchor, p.target_en)
 
 
@@ -316,7 +317,7 @@ def rank_by_flow_all_anchors(spark, input_dir, k=None, warehouse=None, params=No
 def composition_over_time(spark, input_dir, anchor=None, classes_en=None, warehouse=None, params=None) -> DataFrame:
     """Yearly stocks of the farming classes in the anchor, named by flow label."""
     p = _params(params, anchor=anchor, farming_en=tuple(classes_en) if classes_en else None)
-    w = _warehouse(spark, input_dir, p, warehouse)
+    w = _warehouse(spark, input_dir, p, warehouse, stocks_of=p.anchor)
     return A.composition_over_time(w.fact_coverage, w.dim_class, p.anchor, p.farming_en)
 
 
@@ -507,10 +508,26 @@ def check_encoding(spark, input_dir) -> DataFrame:
     raw = read_raw(spark, input_dir)
     return Q.check_encoding(raw.export_scope, [
         ("staging_population", stage_population(raw.population_sheet)),
-        ("staging_coverage", stage_coverage(raw.coverage_sheet)),
+        ("staging_coverage", raw.coverage_sheet),
     ])
 
 
+def check_encoding_all_sources(spark, input_dir, warehouse=None) -> DataFrame:
+    """Damaged names and labels in every source, and flow labels that the class legend lacks."""
+    raw = read_raw(spark, input_dir)
+    w = _warehouse(spark, input_dir, DEFAULT, warehouse)
+    return Q.check_texts(
+        {
+            "export_scope": raw.export_scope.select("municipality"),
+            "staging_population": w.staging_population.select("municipality"),
+            "staging_coverage": raw.coverage_sheet.select("municipality"),
+            "staging_transition": w.staging_transition.select("class_from", "class_to"),
+        },
+        expected=[("export_scope", "staging_population"), ("export_scope", "staging_coverage")],
+        legend=("staging_transition", raw.class_labels.select("class_name_pt")),
+    )
+
+
 def reconcile_totals(spark, input_dir, tolerance: float | None = None, warehouse=None) -> DataFrame:
     """Each municipality-period flow total against its mapped area at the period start."""
     w = _warehouse(spark, input_dir, DEFAULT, warehouse)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,37 +75,69 @@ def stage_transitions_for_scope(lines: DataFrame, export_scope: DataFrame, dim_m
     return stage_transitions(lines, scoped_files(lines, export_scope, dim_municipality))
 
 
-def derive_warehouse(raw: RawTables, params: Params = DEFAULT) -> Warehouse:
+class DerivedWarehouse:
+    """The seven tables over the raw inputs, each derived when it is first used.
+
+    An analysis thus reads only the raw tables that its own tables come from. The
+    small tables that analyses reference several times (deduplicated municipalities,
+    class legend, resolved export files) are written to the shared folder, so each
+    reference is one scan. Their sizes follow the number of municipalities, classes
+    and files, not the number of stock or flow rows.
+    """
+
+    def __init__(self, raw: RawTables, params: Params, stocks_of: int | None):
+        self._raw, self._params, self._stocks_of = raw, params, stocks_of
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {f.name: getattr(self, f.name) for f in fields(Warehouse)}
+
+    @cached_property
+    def staging_population(self) -> DataFrame:
+        return stage_population(self._raw.population_sheet, self._params.population_states)
+
+    @cached_property
+    def _municipalities(self) -> DataFrame:
+        return materialize(model.dedupe_municipalities(self.staging_population))
+
+    @cached_property
+    def dim_municipality(self) -> DataFrame:
+        peers = model.nearest_peers(self._municipalities, self._params.anchor, self._params.k)
+        return model.flag_members(self._municipalities, self._params.anchor, peers)
+
+    @cached_property
+    def staging_coverage(self) -> DataFrame:
+        sheet = self._raw.coverage_sheet
+        if self._stocks_of is not None:
+            sheet = sheet.where(F.col("geocode") == self._stocks_of)
+        return stage_coverage(sheet, years=self._params.year_columns)
+
+    @cached_property
+    def dim_class(self) -> DataFrame:
+        # Same level paths as the staged coverage, read from five sheet columns.
+        paths = model.class_paths(self._raw.coverage_sheet)
+        return model.check_class_bound(materialize(model.build_dim_class_from_paths(paths, self._raw.class_labels)))
+
+    @cached_property
+    def fact_coverage(self) -> DataFrame:
+        return model.build_fact_coverage(self.staging_coverage, self.dim_class, self._municipalities)
+
+    @cached_property
+    def staging_transition(self) -> DataFrame:
+        lines = self._raw.transition_lines
+        return stage_transitions(lines, materialize(scoped_files(lines, self._raw.export_scope, self._municipalities)))
+
+    @cached_property
+    def fact_transition(self) -> DataFrame:
+        return model.build_fact_transition(self.staging_transition, self.dim_class)
+
+
+def derive_warehouse(raw: RawTables, params: Params = DEFAULT, stocks_of: int | None = None) -> DerivedWarehouse:
     """The seven tables as lazy DataFrames over the raw inputs, with no table writes.
 
-    The three small tables that every analysis references several times (the
-    deduplicated municipalities, the class legend and the resolved export files)
-    are checkpointed to the shared folder, so each reference is one scan and the
-    lineage of the analyses stays short. Their sizes follow the number of
-    municipalities, classes and files, not the number of stock or flow rows.
+    ``stocks_of`` limits the stocks to one geocode. The filter is on the sheet's own
+    column, so the scan skips the other municipalities.
     """
-    staging_population = stage_population(raw.population_sheet, params.population_states)
-    municipalities = materialize(model.dedupe_municipalities(staging_population))
-    peers = model.nearest_peers(municipalities, params.anchor, params.k)
-    dim_municipality = model.flag_members(municipalities, params.anchor, peers)
-    staging_coverage = stage_coverage(raw.coverage_sheet, years=params.year_columns)
-    # Same level paths as the staged coverage, read from five sheet columns.
-    dim_class = model.check_class_bound(
-        materialize(model.build_dim_class_from_paths(model.class_paths(raw.coverage_sheet), raw.class_labels))
-    )
-    fact_coverage = model.build_fact_coverage(staging_coverage, dim_class, dim_municipality)
-    files = materialize(scoped_files(raw.transition_lines, raw.export_scope, municipalities))
-    staging_transition = stage_transitions(raw.transition_lines, files)
-    fact_transition = model.build_fact_transition(staging_transition, dim_class)
-    return Warehouse(
-        staging_population=staging_population,
-        staging_coverage=staging_coverage,
-        staging_transition=staging_transition,
-        dim_municipality=dim_municipality,
-        dim_class=dim_class,
-        fact_coverage=fact_coverage,
-        fact_transition=fact_transition,
-    )
+    return DerivedWarehouse(raw, params, stocks_of)
 
 
 def load_warehouse(store: TableStore) -> Warehouse:

@@ -36,9 +36,23 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_raw(spark: SparkSession, input_dir: str) -> RawTables:
-    """All raw tables of one input folder, as lazy scans."""
-    return RawTables(**{n: read_table(spark, input_dir, n) for n in RAW_TABLES})
+class RawFolder:
+    """The raw tables of one input folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, input_dir: str):
+        self._open = lambda name: read_table(spark, input_dir, name)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise AttributeError(name)
+        table = self._open(name)
+        setattr(self, name, table)
+        return table
+
+
+def read_raw(spark: SparkSession, input_dir: str) -> RawFolder:
+    """The raw tables of one input folder, as lazy scans."""
+    return RawFolder(spark, input_dir)
 
 
 def scope_rows(export_scope: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from landflow.sources.raw import scope_rows
 # 'transition/<slug>/<name>.csv'; the period is <name>, kept verbatim.
 EXPORT_PATH = r"^transition/([^/]+)/([^/]+)\.csv$"
 # A quoted CSV field, with doubled quotes as the escape of a quote.
-QUOTED_FIELD = r'"([^"]|"")*"'
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 FLOW_RECORD = "f1 STRING, f2 STRING, f3 STRING"
 
 
@@ -59,23 +59,13 @@ def parse_flow_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFra
         strip_quotes(F.coalesce(F.col("_r.f2"), F.lit(""))).alias("class_to"),
         F.trim(F.col("_r.f3")).try_cast(AREA).alias("_area"),
     )
-    error = F.raise_error(
-        F.concat(
-            F.lit("malformed flow record in "),
-            F.col("file_path"),
-            F.lit(" line "),
-            F.col("line_no").cast("string"),
-        )
-    )
-    return parsed.select(
-        "file_path",
-        *keep,
-        "class_from",
-        "class_to",
-        F.when(~F.col("_ok") | F.col("_area").isNull(), error)
-        .otherwise(F.col("_area"))
-        .cast(AREA)
-        .alias("area_ha"),
+    # A filter, so that it holds whichever columns are read. Naming the kept columns
+    # ties it to them: below a join with the scope it would judge lines outside the scope.
+    where = [F.col(c).cast("string") for c in ("line_no", *keep)]
+    error = F.raise_error(F.concat_ws(" ", F.lit("malformed flow record in"), "file_path", F.lit("line"), *where))
+    good = F.col("_ok") & F.col("_area").isNotNull()
+    return parsed.where(F.when(good, F.lit(True)).otherwise(error.cast("boolean"))).select(
+        "file_path", *keep, "class_from", "class_to", F.col("_area").alias("area_ha")
     )
 
 

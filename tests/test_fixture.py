@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -153,3 +154,31 @@ def test_stock_change_between_first_and_last_year(w):
     assert by_key[(3500101, "Urban")] == (d(20), d("200.0"))
     assert by_key[(3500202, "Urban")] == (d(13), None)
     assert by_key[(3500303, "Pasture")] == (d(-1), d("-10.0"))
+
+
+def test_damaged_and_unknown_texts_are_reported_once(spark):
+    """The damaged names are made up for the test."""
+    def table(*values):
+        return spark.createDataFrame([(v,) for v in values], "t string")
+
+    got = Q.check_texts(
+        {"scope": table("Alfa", "Béta", "Béta", None), "people": table("Alfa", "Be\u0301ta", "Be\u0301ta"),
+         "flows": table("Pasto", "P\ufffdsto")},
+        expected=[("scope", "people")],
+        legend=("flows", table("Pasto", None)),
+    )
+    assert sorted(rows(got, "source", "value", "problem")) == [
+        ("flows", "P\ufffdsto", "not_in_legend"), ("flows", "P\ufffdsto", "replacement_char"),
+        ("people", "Be\u0301ta", "not_nfc"), ("people", "Béta", "missing"),
+    ]
+    clean = Q.check_texts({"scope": table("Alfa")}, [("scope", "scope")], ("scope", table("Alfa")))
+    assert clean.count() == 0
+
+
+def test_malformed_lines_outside_the_scope_are_ignored(raw):
+    stray = raw.transition_lines.limit(1).selectExpr(
+        "line_id", "'transition/elsewhere/1985-1995.csv' AS file_path", "2 AS line_no", "'broken' AS line", "modified_at")
+    lines = raw.transition_lines.unionByName(stray)
+    staged = derive_warehouse(replace(raw, transition_lines=lines), P).staging_transition
+    assert staged.count() == 23
+    assert len(staged.collect()) == 23

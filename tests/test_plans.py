@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landflow.operators import analyses as A
 from landflow.operators import ordering
+from landflow.plans import jobs
 from landflow.plans.publish import cached_query, drop_cached, register_views
 from landflow.plans.warehouse import derive_warehouse
 from tests.fixture import PARAMS, raw_tables
@@ -59,3 +60,16 @@ def test_views_and_cached_queries(spark, w):
     drop_cached()
     assert cached_query(spark, "SELECT count(*) AS n FROM growth_from_baseline") is not first
     drop_cached()
+
+
+def test_jobs_read_only_the_tables_they_need(spark, tmp_path):
+    raw = raw_tables(spark)
+    raw.population_sheet.write.parquet(str(tmp_path / "population_sheet.parquet"))
+    names = [r.municipality for r in jobs.list_members(spark, str(tmp_path), params=PARAMS).collect()]
+    assert names == ["Alfa", "Béta", "Delta", "Gama"]
+
+    raw.coverage_sheet.write.parquet(str(tmp_path / "coverage_sheet.parquet"))
+    raw.class_labels.write.parquet(str(tmp_path / "class_labels.parquet"))
+    series = jobs.class_series(spark, str(tmp_path), params=PARAMS)
+    assert [(r.year, int(r.area_ha)) for r in series.collect()] == [(1985, 10), (1995, 20), (2005, 30)]
+    assert f"EqualTo(geocode,{PARAMS.anchor})" in series._jdf.queryExecution().executedPlan().toString()

@@ -47,6 +47,8 @@ def test_malformed_flow_records_fail_the_job(spark, bad):
     df = lines(spark, ["header", '"ok","ok",1', bad])
     with pytest.raises(Exception, match="malformed flow record"):
         parse_flow_lines(df).collect()
+    with pytest.raises(Exception, match="malformed flow record"):
+        parse_flow_lines(df).count()
 
 
 def test_export_tree_round_trip(spark, scratch):
