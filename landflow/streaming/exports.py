@@ -3,12 +3,9 @@
 Arriving exports are read with Structured Streaming, either as a tree of CSV files
 ``<root>/<slug>/<period>.csv`` or as Parquet files of already-split lines
 (``file_path, line_no, line, modified_at``). Each micro-batch is loaded with
-:func:`landflow.plans.incremental.load_batch`: files already loaded are skipped and
-the batch commits atomically under a tag made of the stream's name and batch id.
-The streaming checkpoint records which input files were offered; the store's
-manifest records which batches were committed. A restart after a failure replays
-the last uncommitted batch, and a replay of a committed batch is skipped, so no
-file is lost or loaded twice.
+:func:`landflow.plans.incremental.load_batch`: lines already loaded are skipped, and
+the batch's rows are committed together with the list of its lines. A replay after a
+failure, or a new checkpoint on an existing store, thus loses and repeats nothing.
 """
 
 from __future__ import annotations
