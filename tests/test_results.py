@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from landflow.operators import results as R
 from landflow.plans import dashboard
-from landflow.plans.warehouse import derive_warehouse
+from landflow.plans.warehouse import Warehouse, derive_warehouse
 from tests.fixture import PARAMS, raw_tables
 
 LONG = "period string, name string, v double"
@@ -56,3 +58,21 @@ def test_dashboard_tabs_on_the_fixture(spark):
     assert [r.chart for r in chart[-2:]] == ["origin_share", "origin_share"]
     assert [(r.x, r.y) for r in chart if r.chart == "origin_share"] == [("1985-1995", Decimal("80.0")),
                                                                         ("1995-2005", Decimal("50.0"))]
+
+
+def test_dashboard_tabs_tell_namesakes_apart(spark):
+    w = derive_warehouse(raw_tables(spark), PARAMS)
+    names = F.when(F.col("municipality") == "Gama", "Alfa").otherwise(F.col("municipality"))
+    same = replace(Warehouse(**w.tables()), dim_municipality=w.dim_municipality.withColumn("municipality", names))
+    growth = dashboard.dashboard_growth_tab(spark, "", ["Alfa", "Nowhere"], warehouse=same, params=PARAMS)
+    assert growth.columns == ["year", "anchor_area_ha", "Alfa (3500101)", "Alfa (3500303)", "Nowhere"]
+    assert tuple(growth.collect()[-1]) == (2005, Decimal(30), Decimal("200.0"), Decimal("12.5"), None)
+    comparison = dashboard.dashboard_city_comparison(spark, "", ["Alfa"], warehouse=same, params=PARAMS)
+    assert [tuple(r) for r in comparison.collect()] == [("1985-1995", 80.0, None), ("1995-2005", 50.0, 100.0)]
+
+
+def test_composition_tab_has_a_column_per_class(spark):
+    got = dashboard.dashboard_composition_tab(
+        spark, "", warehouse=derive_warehouse(raw_tables(spark), PARAMS), params=PARAMS)
+    assert got.columns == ["year", "Pasto", "Cana"]
+    assert [tuple(map(int, r)) for r in got.collect()] == [(1985, 70, 20), (1995, 57, 23), (2005, 42, 28)]
