@@ -21,12 +21,15 @@ WINDOW = 20
 #: Runs of at least one window with a digit; words alone are no candidates.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
 #: Bits per character that a window must reach, by the characters that the candidate is made of.
-CLASS_BITS = {"[0-9]+": 3.1, "[0-9A-Fa-f]+": 3.0, "[0-9a-z]+|[0-9A-Z]+": 3.6, ".+": 3.8}
+#: Of random strings one window long, 999 in 1,000 reach them.
+CLASS_BITS = {"[0-9]+": 2.3, "[0-9A-Fa-f]+": 2.7, "[0-9a-z]+|[0-9A-Z]+": 3.2, ".+": 3.45}
+#: A word, capitalised words run together or an acronym, each with up to three digits after it; or a short number.
+PART = r"(?:(?:[A-Z]*[a-z]+(?:[A-Z][a-z]{2,})*+|[A-Z]+)[0-9]{0,3}|[0-9]{1,4})"
 #: Identifiers that look random and are no secrets: UUIDs, integrity digests, paths and joined words.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}",
     r"sha(1|256|384|512)-.*",
-    r"(.*/)?[A-Za-z]*([_/=-][A-Za-z]*|[_/=-][0-9]{1,4})*",
+    rf"{PART}?(?:[_/=-]{PART}?)*+",
 )
 
 
