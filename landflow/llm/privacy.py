@@ -1,10 +1,10 @@
 """Personal data in text: direct identifiers, and names that give them away.
 
-Emails, addresses, card and phone numbers are found by form. A name standing near such
-an identifier can reveal it: how strongly is measured over the whole corpus as the
+Emails, addresses, card and phone numbers are found by form. A name in the same document
+can reveal such an identifier: how strongly is measured over the whole corpus as the
 pointwise mutual information of name and identifier, as a share of the identifier's
-own information. Names above the removal share are removed, names above the
-generalisation share become a general word. Column expressions and joins throughout.
+own information. Names above the removal share are removed wherever they stand, names above
+the generalisation share become a general word. Column expressions and joins throughout.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ KINDS = (*FORMS, "name", "removed")
 OCTETS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"
 #: A capitalised word of three or more letters.
 NAME = r"(?<=[^\p{L}\p{N}])\p{Lu}\p{L}{2,40}+(?=[^\p{L}\p{N}])"
-#: Characters on either side of an identifier in which a name counts as standing near it.
+#: Characters on either side of an identifier in which a name counts as standing beside it.
 NEAR = 60
-#: Different surroundings in which a name must stand near the same identifier.
+#: Different surroundings from which on an identifier's whole documents count, not only the names beside it.
 LEAST_CONTEXTS = 3
 GENERALISE, REMOVE = 0.7, 0.9
 
@@ -73,36 +73,54 @@ def _near(spans: Column, text: Column) -> Column:
     return F.transform(spans, one)
 
 
+def _names_in(text: Column) -> Column:
+    return F.array_distinct(find_all(F.concat(F.lit(" "), text, F.lit(" ")), NAME))
+
+
 def revealing_names(docs: DataFrame, least_contexts: int = LEAST_CONTEXTS, share: float = GENERALISE) -> DataFrame:
-    """``row_key`` and ``names``: spans of names that reveal an identifier beside them.
+    """``name`` and ``kind`` of all names that reveal an identifier.
 
     With n documents, of which n(e) hold identifier e, n(t) hold name t and n(e, t)
-    hold both near each other, the share is log(n n(e, t) / n(e) n(t)) / log(n / n(e)).
-    Copies add documents but no surroundings, so text that was merely copied shows nothing.
+    hold both, the share is log(n n(e, t) / n(e) n(t)) / log(n / n(e)). Anywhere in a
+    document counts for identifiers with several surroundings. In the few documents of
+    a rarer one any rare word would stand out, so there only names beside it count.
     """
     text = F.coalesce("text", F.lit(""))
     holders = with_identifiers(docs.select("doc_id", "text")).where(F.size("_spans") > 0)
-    near = materialize(holders.select(_row_key().alias("row_key"), F.explode(_near(F.col("_spans"), text)).alias("n"))
-                       .select("row_key", "n.*"))
-    pairs = near.select("row_key", "entity", "context", F.explode("names").alias("span"))
-    together = (pairs.groupBy("entity", F.col("span.value").alias("name"), "context", "row_key").agg(F.lit(1))
-                .groupBy("entity", "name", "context").agg(F.count("*").alias("n"))
-                .groupBy("entity", "name").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
-                .where(F.col("contexts") >= least_contexts))
-    together = materialize(together)
-    entities = (near.groupBy("entity", "row_key").agg(F.lit(1)).groupBy("entity").agg(F.count("*").alias("entity_docs")))
-    padded = F.concat(F.lit(" "), text, F.lit(" "))
-    names = (docs.select(F.explode(F.array_distinct(find_all(padded, NAME))).alias("name"))
-             .groupBy("name").agg(F.count("*").alias("name_docs")))
+    beside = F.transform("n.names", lambda s: s["value"])
+    held = materialize(
+        holders.select(_row_key().alias("row_key"), _names_in(text).alias("anywhere"), F.explode(_near(F.col("_spans"), text)).alias("n"))
+        .groupBy("n.entity", "row_key").agg(F.min("n.context").alias("context"), F.first("anywhere").alias("anywhere"),
+                                            F.array_distinct(F.flatten(F.collect_list(beside))).alias("beside")))
+    entities = (held.groupBy("entity", "context").agg(F.count("*").alias("n"))
+                .groupBy("entity").agg(F.sum("n").alias("entity_docs"), F.count("*").alias("entity_contexts")))
+    often = F.col("entity_contexts") >= least_contexts
+    found = held.join(materialize(entities), "entity").select(
+        "entity", "context", "entity_docs", "entity_contexts", F.explode(F.when(often, F.col("anywhere")).otherwise(F.col("beside"))).alias("name"))
+    key = ["entity", "name", "entity_docs", "entity_contexts"]
+    together = (found.groupBy(*key, "context").agg(F.count("*").alias("n"))
+                .groupBy(*key).agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
+                .where(~often | (F.col("contexts") >= least_contexts)))
+    names = docs.select(F.explode(_names_in(text)).alias("name")).groupBy("name").agg(F.count("*").alias("name_docs"))
     total = float(docs.count())
     strength = (F.log(F.col("both") * total / (F.col("entity_docs") * F.col("name_docs")))
                 / F.log(total / F.col("entity_docs")))
-    telling = (names.join(together, "name").join(entities, "entity")
-               .where((F.col("entity_docs") < total) & (strength >= share))
-               .select("entity", "name", F.when(strength >= REMOVE, "removed").otherwise("name").alias("kind")))
-    hits = pairs.withColumn("name", F.col("span.value")).join(materialize(telling), ["entity", "name"])
-    span = F.struct(F.col("span.start"), F.col("span.end"), F.col("kind"), F.col("name").alias("value"))
-    return materialize(hits.groupBy("row_key").agg(F.collect_set(span).cast(SPAN_TYPE).alias("names")))
+    return materialize(names.join(together, "name").where(F.col("entity_docs") < total)
+                       .groupBy("name").agg(F.max(strength).alias("strength")).where(F.col("strength") >= share)
+                       .select("name", F.when(F.col("strength") >= REMOVE, "removed").otherwise("name").alias("kind")))
+
+
+def _with_names(docs: DataFrame) -> DataFrame:
+    """The documents with ``_spans``, their identifiers, and ``_names``, all places of names that reveal one."""
+    text = F.coalesce("text", F.lit(""))
+    hits = (docs.select(_row_key().alias("_row_key"), F.explode(_names_in(text)).alias("name"))
+            .join(revealing_names(docs), "name").groupBy("_row_key")
+            .agg(F.map_from_entries(F.collect_set(F.struct("name", "kind"))).alias("_kinds")))
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    places = locate(padded, NAME, find_all(padded, NAME), "name", -1, lambda name: F.map_contains_key("_kinds", name))
+    names = F.transform(places, lambda s: F.struct(s["start"], s["end"], F.col("_kinds")[s["value"]].alias("kind"), s["value"]))
+    return (with_identifiers(docs).withColumn("_row_key", _row_key()).join(materialize(hits), "_row_key", "left")
+            .withColumn("_names", F.when(F.col("_kinds").isNotNull(), names.cast(SPAN_TYPE)).otherwise(no_spans())))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -110,21 +128,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Other columns are ignored; repeated rows give repeated results.
     """
-    docs = docs.select("doc_id", "text")
-    base = with_identifiers(docs).select(
-        "doc_id", F.when(F.size("_spans") > 0, _row_key()).alias("row_key"), F.col("_spans").alias("base"))
-    joined = base.join(revealing_names(docs), "row_key", "left")
-    return joined.select("doc_id", "base", in_order(F.concat("base", F.coalesce("names", no_spans())), KINDS).alias("spans"))
+    return _with_names(docs.select("doc_id", "text")).select(
+        "doc_id", F.col("_spans").alias("base"), in_order(F.concat("_spans", "_names"), KINDS).alias("spans"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The same documents and columns, with personal data replaced by its kind in brackets."""
-    columns = docs.columns
-    names = revealing_names(docs).withColumnsRenamed({"row_key": "_row_key", "names": "_names"})
-    marked = with_identifiers(docs).withColumn("_row_key", F.when(F.size("_spans") > 0, _row_key()))
-    spans = in_order(F.concat("_spans", F.coalesce("_names", no_spans())), KINDS)
-    return (marked.join(names, "_row_key", "left").withColumn("_spans", spans)
-            .withColumn("text", replace_spans(F.col("text"), F.col("_spans"))).select(*columns))
+    spans = in_order(F.concat("_spans", "_names"), KINDS)
+    return _with_names(docs).withColumn("text", replace_spans(F.col("text"), spans)).select(*docs.columns)
 
 
 def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:

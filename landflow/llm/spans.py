@@ -7,7 +7,7 @@ matches need no stack.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,24 +24,28 @@ def find_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def locate(text: Column, pattern: str, found: Column, kind: str, offset: Column | int = 0) -> Column:
+def locate(text: Column, pattern: str, found: Column, kind: str, offset: Column | int = 0,
+           keep: Callable[[Column], Column] | None = None) -> Column:
     """Spans of ``found``, which must be what :func:`find_all` gives for this text and pattern.
 
+    ``keep`` tells by their values which spans are wanted; the others cost no copying.
+
     The text between the matches and the matches themselves add up to their positions.
     """
     gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
     start = F.lit(offset) if isinstance(offset, int) else offset
+
+    def step(done: Column, m: Column) -> Column:
+        start, end = done["at"] + m["gap"], done["at"] + m["gap"] + F.length(m["value"])
+        spans = F.array_append(done["spans"], F.struct(
+            start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")))
+        if keep is not None:
+            spans = F.when(keep(m["value"]), spans).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
     steps = F.aggregate(
         F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value")),
-        F.struct(start.cast("int").alias("at"), no_spans().alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-            F.array_append(done["spans"], F.struct(
-                (done["at"] + m["gap"]).alias("start"),
-                (done["at"] + m["gap"] + F.length(m["value"])).alias("end"),
-                F.lit(kind).alias("kind"), m["value"].alias("value"))).alias("spans"),
-        ),
-    )
+        F.struct(start.cast("int").alias("at"), no_spans().alias("spans")), step)
     return F.when(F.size(found) > 0, steps["spans"]).otherwise(no_spans())
 
 
