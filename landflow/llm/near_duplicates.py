@@ -25,8 +25,9 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 SKETCH = 32
 #: Sketch pairs that similar sets share at least. At 80 % similarity they share 21 of 31 on average, with a
-#: standard deviation below 4. Sets smaller than the sketch share at least 0.6 n - 1 of their n - 1 pairs.
-LEAST_SHARED = 5
+#: standard deviation below 4. Sets smaller than the sketch share at least 0.6 n - 1 of their n - 1 pairs,
+#: or 17 if the other set is larger than the sketch: up to 7 of its 32 values are new, and each breaks two of 31 pairs.
+LEAST_SHARED, LEAST_SHARED_SMALL = 5, 17
 #: Estimates this far below the limit are dropped unseen: more than four standard deviations.
 ESTIMATE_SLACK = 0.3
 CACHED_WORDS = 200_000
@@ -168,7 +169,8 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
     entries = classes.select("row_key", "n", F.explode(pairs).alias("key"))
     lengths = entries.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     shared = entries.join(lengths, "key").groupBy("row_key", "n").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("lists"))
-    least = F.when(F.col("n") < SKETCH, F.greatest(F.ceil(0.6 * F.col("n") - 1), F.lit(1))).otherwise(LEAST_SHARED)
+    small = F.least(F.greatest(F.ceil(0.6 * F.col("n") - 1), F.lit(1)), F.lit(LEAST_SHARED_SMALL))
+    least = F.when(F.col("n") < SKETCH, small).otherwise(LEAST_SHARED)
     kept = F.slice("lists", F.lit(1), F.greatest(F.size("lists") - least + 1, F.lit(0)).cast("int"))
     return shared.select("row_key", F.explode(kept).alias("l")).select("l.key", "row_key")
 

@@ -49,6 +49,16 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(worded) == sorted({r for r, s in zip(root, sets) if s})
 
 
+def test_small_sets_meet_larger_ones_that_hold_them(spark):
+    rng = random.Random(12)
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(41)) for _ in range(600)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(i + 1000, " ".join(t.split()[:34])) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    grouped = near_duplicates._with_first(near_duplicates.group_duplicates(docs, 4)).collect()
+    assert {r.n_shingles for r in grouped} == {31, 38}
+    assert not [r.doc_id for r in grouped if r.component_id != r.doc_id % 1000]
+
+
 def test_blocks_give_the_groups_of_one_block(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(near_copies(2))), "doc_id long, text string")
     groups = lambda: {r.doc_id: r.component_id for r in near_duplicates._with_first(near_duplicates.group_duplicates(docs, 4)).collect()}
