@@ -34,7 +34,7 @@ def quality_gate(w: Warehouse, p: Params, expected_geocodes: int | None = None)
 
     pops = w.staging_population.where(anchor).select("population").distinct()
     pop = pops.agg(
-        F.array_join(F.array_sort(F.collect_list(F.col("population").cast("string"))), ",").alias("v"),
+        F.array_join(F.array_sort(F.collect_list("population")).cast("array<string>"), ",").alias("v"),
         F.count(F.lit(1)).alias("n"),
         F.min("population").alias("lo"),
         F.max("population").alias("hi"),

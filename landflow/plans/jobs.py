@@ -167,14 +167,8 @@ def build_fact_transition(spark: SparkSession, input_dir: str, store: TableStore
         log.warning("%d staged flow rows have an unmapped label and are left out", rejected)
     store = store or W.default_store(spark, input_dir)
 
-    def refs(staged):
-        return [Q.check_foreign_keys([
-            ("fact_transition.geocode", staged, "geocode", w.dim_municipality, "geocode"),
-            ("fact_transition.class_id_from", staged, "class_id_from", w.dim_class, "class_id"),
-            ("fact_transition.class_id_to", staged, "class_id_to", w.dim_class, "class_id"),
-        ]).select("passed")]
-
-    return W._write_checked(store, "fact_transition", w.fact_transition, refs)
+    return W._write_checked(store, "fact_transition", w.fact_transition,
+                            lambda staged: W.flow_references(staged, w.dim_municipality, w.dim_class))
 
 
 def rejected_flows(spark: SparkSession, input_dir: str, warehouse: W.Warehouse | None = None) -> DataFrame:
@@ -192,15 +186,14 @@ def build_warehouse(spark: SparkSession, input_dir: str, store: TableStore | Non
 def publish_analyses(spark: SparkSession, input_dir: str, store: TableStore | None = None, params: Params | None = None) -> DataFrame:
     """Build the warehouse, then publish its tables and the eight analyses by name.
 
-    Names are session views (``createOrReplaceTempView``), replaced on republish.
-    Returns ``name, kind, row_count`` with the rows read through each name.
+    Names are catalog views that any session reads, replaced on republish. Returns ``name, kind, row_count`` with the rows read through each name.
     """
     from landflow.plans.publish import publish
 
     p = _params(params)
     store = store or W.default_store(spark, input_dir)
     W.build_warehouse(read_raw(spark, input_dir), store, p)
-    return publish(spark, W.load_warehouse(store), p)
+    return publish(store, W.load_warehouse(store), p)
 
 
 # --- analyses -----------------------------------------------------------------------
@@ -316,28 +309,28 @@ def rank_by_flow_all_anchors(spark, input_dir, k=None, warehouse=None, params=No
 
 def composition_over_time(spark, input_dir, anchor=None, classes_en=None, warehouse=None, params=None) -> DataFrame:
     """Yearly stocks of the farming classes in the anchor, named by flow label."""
-    p = _params(params, anchor=anchor, farming_en=tuple(classes_en) if classes_en else None)
+    p = _params(params, anchor=anchor, farming_en=None if classes_en is None else tuple(classes_en))
     w = _warehouse(spark, input_dir, p, warehouse, stocks_of=p.anchor)
     return A.composition_over_time(w.fact_coverage, w.dim_class, p.anchor, p.farming_en)
 
 
 def composition_over_time_all(spark, input_dir, classes_en=None, warehouse=None, params=None) -> DataFrame:
     """Yearly stocks of the farming classes for every municipality."""
-    p = _params(params, farming_en=tuple(classes_en) if classes_en else None)
+    p = _params(params, farming_en=None if classes_en is None else tuple(classes_en))
     w = _warehouse(spark, input_dir, p, warehouse)
     return A.composition_over_time_all(w.fact_coverage, w.dim_class, p.farming_en)
 
 
 def flows_within_subset(spark, input_dir, anchor=None, classes_pt=None, warehouse=None, params=None) -> DataFrame:
     """Directed flows between farming classes in the anchor, per period."""
-    p = _params(params, anchor=anchor, farming_pt=tuple(classes_pt) if classes_pt else None)
+    p = _params(params, anchor=anchor, farming_pt=None if classes_pt is None else tuple(classes_pt))
     w = _warehouse(spark, input_dir, p, warehouse)
     return A.flows_within_subset(w.fact_transition, w.dim_class, p.anchor, p.farming_pt)
 
 
 def flows_within_subset_all(spark, input_dir, classes_pt=None, warehouse=None, params=None) -> DataFrame:
     """Directed flows between farming classes per period for every municipality."""
-    p = _params(params, farming_pt=tuple(classes_pt) if classes_pt else None)
+    p = _params(params, farming_pt=None if classes_pt is None else tuple(classes_pt))
     w = _warehouse(spark, input_dir, p, warehouse)
     return A.flows_within_subset_all(w.fact_transition, w.dim_class, p.farming_pt)
 
@@ -389,7 +382,7 @@ def slice_result(spark, input_dir, municipalities: Sequence[str] | None = None,
 def slice_by_period(spark, input_dir, period: str | None = None, warehouse=None, params=None) -> DataFrame:
     """One period of the anchor's inflow result."""
     p = _params(params)
-    return R.slice_by_period(inflows_by_origin(spark, input_dir, warehouse=warehouse, params=p), period or p.anchor_flow_period)
+    return R.slice_by_period(inflows_by_origin(spark, input_dir, warehouse=warehouse, params=p), p.anchor_flow_period if period is None else period)
 
 
 def pivot_mean(spark, input_dir, warehouse=None, params=None) -> DataFrame:
@@ -414,7 +407,7 @@ def filter_by_dimension(spark, input_dir, state: str | None = None, warehouse=No
     p = _params(params)
     w = _warehouse(spark, input_dir, p, warehouse)
     ranked = A.rank_by_flow(w.fact_transition, w.dim_class, w.dim_municipality, p.origin_pt, p.target_pt)
-    return R.filter_by_dimension(ranked, w.dim_municipality, state or p.scope_uf)
+    return R.filter_by_dimension(ranked, w.dim_municipality, p.scope_uf if state is None else state)
 
 
 # --- checks -------------------------------------------------------------------------
@@ -444,7 +437,8 @@ def check_total_between(spark, input_dir, geocode=None, period=None, low=None, h
     p = DEFAULT
     w = _warehouse(spark, input_dir, p, warehouse)
     lo, hi = p.anchor_flow_bounds
-    cond = (F.col("geocode") == (geocode or p.anchor)) & (F.col("period") == (period or p.anchor_flow_period))
+    cond = (F.col("geocode") == (p.anchor if geocode is None else geocode)) & (
+        F.col("period") == (p.anchor_flow_period if period is None else period))
     return Q.check_total_between(w.fact_transition, cond, "area_ha", low if low is not None else lo,
                                  high if high is not None else hi)
 
@@ -471,7 +465,7 @@ def check_point_value(spark, input_dir, geocode=None, expected=None, bounds=None
     staged = stage_population(read_table(spark, input_dir, "population_sheet"))
     if expected is None and bounds is None:
         expected = DEFAULT.anchor_population
-    cond = F.col("geocode") == (geocode or DEFAULT.anchor)
+    cond = F.col("geocode") == (DEFAULT.anchor if geocode is None else geocode)
     return Q.check_point_value(staged, cond, "population", expected=expected, bounds=bounds)
 
 
@@ -595,7 +589,7 @@ def filter_scope(spark, input_dir, state: str | None = None, municipalities: Seq
     names = municipalities
     if names is None:
         names = raw.export_scope.where(F.col("uf") == DEFAULT.scope_uf).select("municipality")
-    rows = _filter_scope(raw.coverage_sheet, state or DEFAULT.scope_state, names)
+    rows = _filter_scope(raw.coverage_sheet, DEFAULT.scope_state if state is None else state, names)
     return rows.select("row_id", "municipality")
 
 

@@ -142,7 +142,7 @@ def derive_warehouse(raw: RawTables, params: Params = DEFAULT, stocks_of: int |
 
 def load_warehouse(store: TableStore) -> Warehouse:
     """The current versions of the seven tables in a store."""
-    return Warehouse(**{name: store.read(name, schema) for name, schema in WAREHOUSE_TABLES.items()})
+    return Warehouse(**store.read_all(WAREHOUSE_TABLES))
 
 
 def default_store(spark: SparkSession, input_dir: str, root: str | None = None) -> TableStore:
@@ -172,6 +172,15 @@ def _check_table(store: TableStore, name: str, pending, extra: list[DataFrame] =
     quality.raise_on_failures(out, f"check of {name} failed")
 
 
+def flow_references(flows: DataFrame, dim_municipality: DataFrame, dim_class: DataFrame) -> list[DataFrame]:
+    """Verdicts on the municipality and both classes of every flow."""
+    return [quality.check_foreign_keys([
+        ("fact_transition.geocode", flows, "geocode", dim_municipality, "geocode"),
+        ("fact_transition.class_id_from", flows, "class_id_from", dim_class, "class_id"),
+        ("fact_transition.class_id_to", flows, "class_id_to", dim_class, "class_id"),
+    ]).select("passed")]
+
+
 def _stage_checked(store: TableStore, name: str, df: DataFrame, extra=None) -> PendingWrite:
     """Write a version of one table and check it; nothing is current until it is committed."""
     pending = store.stage(name, df)
@@ -257,15 +266,9 @@ def build_warehouse(raw: RawTables, store: TableStore, params: Params = DEFAULT)
     if rejected:
         log.warning("%d staged flow rows have an unmapped label and are left out", rejected)
 
-    def transition_refs(staged: DataFrame) -> list[DataFrame]:
-        return [quality.check_foreign_keys([
-            ("fact_transition.geocode", staged, "geocode", dim_municipality, "geocode"),
-            ("fact_transition.class_id_from", staged, "class_id_from", dim_class, "class_id"),
-            ("fact_transition.class_id_to", staged, "class_id_to", dim_class, "class_id"),
-        ]).select("passed")]
-
     write(
-        "fact_transition", model.build_fact_transition(staging_transition, dim_class), transition_refs
+        "fact_transition", model.build_fact_transition(staging_transition, dim_class),
+        lambda staged: flow_references(staged, dim_municipality, dim_class),
     )
 
     store.commit(pending)

@@ -99,6 +99,9 @@ PRIMARY_KEYS = {
     "fact_transition": ["geocode", "class_id_from", "class_id_to", "period"],
 }
 
+# Values of columns that an appended batch leaves out; other columns get null.
+COLUMN_DEFAULTS = {"dim_municipality": {"is_comparison_group": False}}
+
 # Columns that may hold nulls; every other warehouse column is required.
 NULLABLE = {
     "staging_coverage": {"class_level_1", "class_level_2", "class_level_3", "class_level_4"},

@@ -23,6 +23,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def fresh_root(spark: SparkSession, label: str) -> str:
+    """Path of a new folder under the shared one for tables that outlive the application."""
+    return f"{shared_folder(spark)}/landflow-{label}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a reused intermediate once as Parquet to the shared folder and read it back.
 

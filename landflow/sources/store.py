@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,16 +72,18 @@ class TableStore:
                 return None
             raise
 
+    def _live(self, table_names: Iterable[str]) -> dict[str, list]:
+        """Commits of each table since its last replacement, oldest first, found in one pass."""
+        live, manifest = {name: [] for name in table_names}, self._manifest()
+        if manifest is not None:
+            last = F.max(F.when(F.col("mode") == "overwrite", F.col("seq"))).over(Window.partitionBy("table_name"))
+            mine = manifest.where(F.col("table_name").isin(list(live))).withColumn("last", last)
+            for row in sorted(mine.where("last is null or seq >= last").collect(), key=lambda r: (r.seq, r.version)):
+                live[row.table_name].append(row)
+        return live
+
     def _entries(self, table_name: str) -> list:
-        """Commits of one table since its last replacement, oldest first."""
-        manifest = self._manifest()
-        if manifest is None:
-            return []
-        mine = manifest.where(F.col("table_name") == table_name)
-        last = mine.where(F.col("mode") == "overwrite").agg(F.max("seq")).collect()[0][0]
-        if last is not None:
-            mine = mine.where(F.col("seq") >= last)
-        return sorted(mine.collect(), key=lambda r: (r.seq, r.version))
+        return self._live([table_name])[table_name]
 
     def has_tag(self, tag: str) -> bool:
         """Whether a commit carries ``tag``; makes replayed batches idempotent."""
@@ -91,6 +93,16 @@ class TableStore:
     def has(self, table_name: str) -> bool:
         return bool(self._entries(table_name))
 
+    def version(self) -> int:
+        """A number that grows with every commit; 0 before the first."""
+        manifest = self._manifest()
+        return 0 if manifest is None else manifest.agg(F.max("seq")).collect()[0][0] or 0
+
+    def relations(self, table_names: Iterable[str]) -> dict[str, str]:
+        """The current files of each table, as a relation that SQL can read."""
+        return {name: f"parquet.`{self.root}/{name}/{{{','.join(e.version for e in live)}}}`"
+                for name, live in self._live(table_names).items()}
+
     def stage(self, table_name: str, df: DataFrame, mode: str = "overwrite", tag: str | None = None) -> PendingWrite:
         """Write ``df`` to a fresh version folder; nothing changes until :meth:`commit`."""
         if mode not in ("overwrite", "append"):
@@ -124,22 +136,22 @@ class TableStore:
         """Append rows to a table atomically."""
         self.commit([self.stage(table_name, df, "append", tag)])
 
-    def compact(self, table_name: str) -> None:
-        """Rewrite a table's current rows as one version, after many small appends."""
-        self.overwrite(table_name, self.read(table_name))
+    def compact(self, *table_names: str, beyond: int = 1) -> None:
+        """Rewrite tables that consist of more than ``beyond`` versions as one, after many small appends."""
+        self.commit([self.stage(name, self._read(name, live, None)) for name, live in self._live(table_names).items() if len(live) > beyond])
 
     def read(self, table_name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current rows of a table: its last replacement plus later appends."""
-        entries = self._entries(table_name)
-        start = 0
-        for i, e in enumerate(entries):
-            if e.mode == "overwrite":
-                start = i
-        live = entries[start:]
+        return self._read(table_name, self._entries(table_name), schema)
+
+    def read_all(self, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
+        """Several tables at once; those never written are empty."""
+        return {name: self._read(name, live, schemas[name]) for name, live in self._live(schemas).items()}
+
+    def _read(self, table_name: str, live: list, schema: T.StructType | None) -> DataFrame:
         if not live:
             if schema is None:
                 raise KeyError(f"table {table_name!r} has no committed version in {self.root}")
             return self.spark.createDataFrame([], schema)
         table_schema = T.StructType.fromJson(json.loads(live[-1].schema_json))
-        paths = [f"{self.root}/{table_name}/{e.version}" for e in live]
-        return self.spark.read.schema(table_schema).parquet(*paths)
+        return self.spark.read.schema(table_schema).parquet(*[f"{self.root}/{table_name}/{e.version}" for e in live])

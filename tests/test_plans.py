@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from landflow.operators import analyses as A
 from landflow.operators import ordering
 from landflow.plans import jobs
-from landflow.plans.publish import cached_query, drop_cached, register_views
-from landflow.plans.warehouse import derive_warehouse
+from landflow.plans.publish import cached_query, drop_cached, publish
+from landflow.plans.warehouse import build_warehouse, derive_warehouse, load_warehouse
+from landflow.sources import TableStore
 from tests.fixture import PARAMS, raw_tables
 
 
@@ -51,14 +52,16 @@ def test_many_range_rank_has_no_single_partition_window(spark, monkeypatch):
     assert got[16] == 1 and got[0] == 1 + sum(1 for i in range(200) if i % 17 > 0)
 
 
-def test_views_and_cached_queries(spark, w):
-    published = dict(register_views(spark, w, PARAMS))
-    assert published["fact_transition"] == "table" and published["rank_by_flow"] == "view"
-    first = cached_query(spark, "SELECT count(*) AS n FROM growth_from_baseline")
-    assert cached_query(spark, "SELECT count(*) AS n FROM growth_from_baseline") is first
-    assert first.collect()[0].n == 9
+def test_published_names_and_cached_queries(spark, scratch):
+    store = TableStore(spark, scratch)
+    build_warehouse(raw_tables(spark), store, PARAMS)
+    published = {r.name: (r.kind, r.row_count) for r in publish(store, load_warehouse(store), PARAMS).collect()}
+    assert published["fact_transition"][0] == "table" and published["growth_from_baseline"] == ("view", 9)
+    text = "SELECT count(*) AS n FROM growth_from_baseline"
+    first = cached_query(store, text)
+    assert cached_query(store, text) is first and first.first().n == 9
     drop_cached()
-    assert cached_query(spark, "SELECT count(*) AS n FROM growth_from_baseline") is not first
+    assert cached_query(store, text) is not first
     drop_cached()
 
 
