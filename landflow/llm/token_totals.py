@@ -1,8 +1,9 @@
 """Token totals by source, language and tokenizer, kept up to date from change feeds.
 
 Every batch of changes adds signed sums to the totals: inserted documents count up,
-deleted ones down, and a revised document does both, with its old and its new text.
-A batch takes effect once, however often it is sent.
+deleted ones down, and a revised document does both, with its text before and after. What
+a revision leaves as it was cancels out, so only the rest of it is counted. A batch takes
+effect once, however often it is sent.
 """
 
 from __future__ import annotations
@@ -10,28 +11,49 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landflow.llm.batches import in_small_batches
-from landflow.llm.pieces import PieceCodec, _chunks
+from landflow.llm.pieces import SPACE, PieceCodec, _chunks
 from landflow.sources.store import TableStore
 
-#: Kinds of change rows, and whether they add to or take from the totals.
-SIGNS = {"insert": 1, "update_postimage": 1, "update_preimage": -1, "delete": -1}
 TABLE = "token_changes"
 KEYS = ("source", "lang", "tokenizer")
 
 
-def token_counter(model: bytes):
-    """Column function: number of ids of a text. Null counts as empty, with none."""
+def without_common_start(a: str, b: str) -> tuple[str, str]:
+    """Both texts from the first word on that may differ, so that their numbers of ids differ by as much as before.
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    No piece reaches across a space, so the words cut off have as many ids in one text as in
+    the other. Texts without a common word stay whole.
+    """
+    a, b = a.replace(SPACE, " "), b.replace(SPACE, " ")
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    # Something must follow the space, since a text that ends with one has an id for it.
+    cut = a.rfind(" ", 0, max(0, min(low, len(a) - 1, len(b) - 1)))
+    while cut > 0 and a[cut - 1] == " ":
+        cut -= 1
+    return (a[cut + 1:], b[cut + 1:]) if cut > 0 else (a, b)
+
+
+def count_both(model: bytes):
+    """Column function of two texts and whether they are in one group: the numbers of ids of both, as far as they differ.
+
+    Null counts as empty, with none. In different groups both texts are counted whole.
+    """
+
+    @F.pandas_udf("before long, after long")
+    def count(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         codec = PieceCodec(model)
-        for texts in batches:
-            texts = texts.fillna("")
-            yield pd.Series([n for part in _chunks(texts) for n in codec.count(part.tolist())], dtype="int64")
+        for before, after, together in batches:
+            pairs = [without_common_start(a, b) if same and a and b else (a, b)
+                     for a, b, same in zip(before.fillna(""), after.fillna(""), together)]
+            yield pd.DataFrame({name: pd.Series([n for part in _chunks(pd.Series(texts, dtype=object)) for n in codec.count(part.tolist())], dtype="int64")
+                                for name, texts in (("before", [a for a, _ in pairs]), ("after", [b for _, b in pairs]))})
 
     return count
 
@@ -39,15 +61,21 @@ def token_counter(model: bytes):
 def signed_totals(changes: DataFrame, model: bytes, tokenizer: str) -> DataFrame:
     """Signed ``documents`` and ``tokens`` per source, language and tokenizer.
 
-    ``changes`` has ``change_type``, ``source``, ``lang`` and ``text``. Null sources and
-    languages are groups of their own; an unknown kind of change fails.
+    A change has a document ``before`` and one ``after``, each a struct with ``source``, ``lang``
+    and ``text``: an insertion only the latter, a deletion only the former. Null sources and
+    languages are groups of their own. A change without any document has no effect.
     """
-    sign = F.coalesce(
-        F.create_map(*[F.lit(x) for pair in SIGNS.items() for x in pair])[F.col("change_type")],
-        F.raise_error(F.concat(F.lit("unknown change type: "), F.coalesce("change_type", F.lit("null")))).cast("int"))
-    counted = in_small_batches(changes).select("source", "lang", F.lit(tokenizer).alias("tokenizer"), sign.alias("sign"),
-                             token_counter(model)("text").alias("tokens"))
-    return counted.groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+    before, after = F.col("before"), F.col("after")
+    same = F.coalesce(before["source"].eqNullSafe(after["source"]) & before["lang"].eqNullSafe(after["lang"]), F.lit(False))
+    counted = in_small_batches(changes).select("before", "after", count_both(model)(before["text"], after["text"], same).alias("n"))
+
+    def side(document: Column, sign: int, tokens: Column) -> Column:
+        return F.when(document.isNotNull(), F.struct(
+            document["source"].alias("source"), document["lang"].alias("lang"), F.lit(sign).alias("sign"), (sign * tokens).alias("tokens")))
+
+    sides = counted.select(F.explode(F.array(side(before, -1, F.col("n.before")), side(after, 1, F.col("n.after")))).alias("s")).where("s is not null")
+    return sides.select("s.*", F.lit(tokenizer).alias("tokenizer")).groupBy(*KEYS).agg(
+        F.sum("sign").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
 def apply_batch(store: TableStore, batch_id: str, changes: DataFrame, model: bytes, tokenizer: str) -> bool:

@@ -9,7 +9,7 @@ import numpy as np
 import corpus_pipeline
 from landflow.llm import near_duplicates, vector_search
 from landflow.llm.pieces import PieceCodec, read_model
-from landflow.llm.token_totals import apply_batch, token_totals
+from landflow.llm.token_totals import apply_batch, token_totals, without_common_start
 from landflow.sources.store import TableStore
 
 
@@ -85,12 +85,27 @@ def test_search_equals_brute_force(spark, monkeypatch):
 def test_totals_follow_changes_and_count_a_batch_once(spark, scratch):
     model, store = read_model(None), TableStore(spark, scratch)
     count = PieceCodec(model).count
-    feed = lambda *rows: spark.createDataFrame(list(rows), "change_type string, source string, lang string, text string")
-    assert apply_batch(store, "1", feed(("insert", "a", "en", "one two"), ("insert", None, None, None), ("insert", "b", "en", "x")), model, "t")
-    change = feed(("update_preimage", "a", "en", "one two"), ("update_postimage", "a", "en", "one two three"), ("delete", "b", "en", "x"))
+    document = "struct<source:string,lang:string,text:string>"
+    feed = lambda *rows: spark.createDataFrame(list(rows), f"before {document}, after {document}")
+    assert apply_batch(store, "0", feed(), model, "t") and token_totals(store).isEmpty()
+    assert apply_batch(store, "1", feed((None, ("a", "en", "one two")), (None, (None, None, None)), (None, ("b", "en", "x")), (None, ("c", "en", "y z"))), model, "t")
+    change = feed((("a", "en", "one two"), ("a", "en", "one two three")), (("b", "en", "x"), None), (("c", "en", "y z"), ("d", "en", "y z")), (None, None))
     assert apply_batch(store, "2", change, model, "t") and not apply_batch(store, "2", change, model, "t")
     rows = {(r.source, r.lang): (r.documents, r.tokens) for r in token_totals(store).collect()}
-    assert rows == {("a", "en"): (1, count(["one two three"])[0]), (None, None): (1, 0)}
+    assert rows == {("a", "en"): (1, count(["one two three"])[0]), (None, None): (1, 0), ("d", "en"): (1, count(["y z"])[0])}
+
+
+def test_what_revisions_share_cancels_out():
+    codec, rng = PieceCodec(read_model(None)), random.Random(5)
+    text = lambda: "".join(rng.choices([" ", "  ", "▁", "a", "ab ", "ction", "é", "\n"], k=rng.randint(0, 12)))
+    shared = 0
+    for _ in range(20_000):
+        start = text()
+        a, b = start + text(), start + text()
+        short = without_common_start(a, b)
+        assert int.__sub__(*codec.count([a, b])) == int.__sub__(*codec.count(short)), (a, b)
+        shared += short[0] != a
+    assert shared > 5000
 
 
 def test_stages_keep_columns_and_take_empty_tables(spark):
