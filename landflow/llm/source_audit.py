@@ -2,18 +2,19 @@
 
 Only terms that enough documents of a language hold are compared. They are found without
 counting every term there is: term prefixes are counted first, and a term is looked at
-further only while enough documents hold its prefix. Prefixes double in length until only whole
-terms are left, so the long tail of rare terms drops out early.
+further only while enough documents hold its prefix. Prefixes grow until only whole terms
+are left, so the long tail of rare terms drops out early.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,14 +25,14 @@ from landflow.sources.shared import materialize
 #: Every other ASCII character becomes a space, A–Z become a–z. Bytes beyond ASCII stay.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 LEAST_DOCUMENTS, MOST_TERMS = 30, 50
-#: Bytes of the first prefixes. A whole term is told from a prefix by a space at its end.
-FIRST_BYTES = 6
+#: Bytes of the first prefixes, and how many times longer the next ones are. A space ends a whole term.
+FIRST_BYTES, GROWTH = 8, 3
 #: Bits of the map that tells tasks which prefixes are still of interest. Others may share a bit: it only rules out.
 MAP_BITS = 1 << 24
 #: Counts that a task holds before it hands them on, and terms whose fate it remembers.
-HELD_COUNTS, HELD_TERMS = 500_000, 500_000
+HELD_COUNTS, HELD_TERMS = 1_000_000, 500_000
 #: Cells, and sources, of the tables in which sources are compared.
-CELLS, SOURCES_AT_ONCE = 4_000_000, 500
+CELLS, SOURCES_AT_ONCE = 100_000, 500
 
 
 def _map_of(keys: DataFrame) -> np.ndarray:
@@ -44,20 +45,18 @@ def _map_of(keys: DataFrame) -> np.ndarray:
     return np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool)
 
 
-class Keys:
+class Keys(dict):
     """What a term counts as: its prefix of ``length`` bytes, or itself; None if its ``before`` bytes were ruled out."""
 
     def __init__(self, lang: bytes, length: int | None, before: int | None, alive: np.ndarray | None):
-        self.lang, self.length, self.before, self.alive, self.known = lang, length, before, alive, {}
+        super().__init__()
+        self.lang, self.length, self.before, self.alive = lang, length, before, alive
 
-    def __call__(self, terms: Iterable[bytes]) -> list[bytes | None]:
-        if len(self.known) > HELD_TERMS:
-            self.known.clear()
-        known = self.known
-        for t in terms:
-            if t not in known:
-                known[t] = self._key(t)
-        return list(map(known.__getitem__, terms))
+    def __missing__(self, term: bytes) -> bytes | None:
+        if len(self) > HELD_TERMS:
+            self.clear()
+        self[term] = key = self._key(term)
+        return key
 
     def _key(self, term: bytes) -> bytes | None:
         if self.alive is not None:
@@ -69,32 +68,37 @@ class Keys:
 
 
 def _counted(docs: DataFrame, by: list[str], once: bool, keys: Callable[[bytes], Keys]) -> DataFrame:
-    """``key`` and ``n`` per group: occurrences of every key, or the documents that hold it."""
+    """``key`` and ``n`` per group: occurrences of every whole term, or with ``once`` the documents that hold each key."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers: dict[str, Keys] = {}
         held: dict[tuple, Counter] = {}
 
-        def counts() -> Iterator[pd.DataFrame]:
+        def counts() -> Iterator[pa.RecordBatch]:
             for group, found in held.items():
+                if not once:
+                    # Occurrences were counted by term, which is faster. Each term has its own key.
+                    found = {readers[group[0]][term]: n for term, n in found.items()}
                 found.pop(None, None)
-                yield pd.DataFrame({**dict(zip(by, group)), "key": list(found), "n": list(found.values())})
+                columns = [pa.repeat(value, len(found)) for value in group]
+                yield pa.record_batch([*columns, pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], [*by, "key", "n"])
             held.clear()
 
-        for frame in frames:
-            for *group, text in frame[[*by, "text"]].itertuples(index=False, name=None):
-                terms = text.encode("utf-8", "surrogatepass").translate(TERM_BYTES).split()
+        for batch in batches:
+            for *group, text in zip(*(column.to_pylist() for column in batch.columns)):
+                terms = text.translate(TERM_BYTES).split()
                 lang = group[0]
                 if lang not in readers:
                     readers[lang] = keys(lang.encode())
-                found = readers[lang](set(terms) if once else terms)
-                held.setdefault(tuple(group), Counter()).update(set(found) if once else found)
+                found = held.setdefault(tuple(group), Counter())
+                found.update(set(map(readers[lang].__getitem__, terms)) if once else terms)
             if sum(map(len, held.values())) > HELD_COUNTS:
                 yield from counts()
         yield from counts()
 
     schema = ", ".join([*(f"{c} string" for c in by), "key binary", "n long"])
-    return docs.select(*by, "text").mapInPandas(count, schema).groupBy(*by, "key").agg(F.sum("n").alias("n"))
+    texts = docs.select(*by, F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(count, schema).groupBy(*by, "key").agg(F.sum("n").alias("n"))
 
 
 def frequent_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -109,7 +113,7 @@ def frequent_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
         prefixes = often.where(~whole)
         if prefixes.isEmpty():
             return kept
-        alive, before, length = spark.sparkContext.broadcast(_map_of(prefixes)), length, 2 * length
+        alive, before, length = spark.sparkContext.broadcast(_map_of(prefixes)), length, GROWTH * length
 
 
 def _keys(length: int | None, before: int | None, alive: Broadcast | None) -> Callable[[bytes], Keys]:
