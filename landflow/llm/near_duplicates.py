@@ -167,8 +167,10 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
     """
     pairs = F.transform(F.slice("sketch", 2, SKETCH), lambda v, i: F.xxhash64(F.get("sketch", i), v))
     entries = classes.select("row_key", "n", F.explode(pairs).alias("key"))
-    lengths = entries.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    shared = entries.join(lengths, "key").groupBy("row_key", "n").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("lists"))
+    lengths = materialize(entries.groupBy("key").agg(F.count("*").alias("length")).where("length > 1"))
+    # Most pairs belong to one class only. The map keeps them from moving to meet the lengths.
+    marks = classes.sparkSession.sparkContext.broadcast(marked_keys(lengths.select(F.col("key").alias("row_key"))))
+    shared = entries.where(is_marked(F.col("key"), marks)).join(lengths, "key").groupBy("row_key", "n").agg(F.sort_array(F.collect_list(F.struct("length", "key"))).alias("lists"))
     small = F.least(F.greatest(F.ceil(0.6 * F.col("n") - 1), F.lit(1)), F.lit(LEAST_SHARED_SMALL))
     least = F.when(F.col("n") < SKETCH, small).otherwise(LEAST_SHARED)
     kept = F.slice("lists", F.lit(1), F.greatest(F.size("lists") - least + 1, F.lit(0)).cast("int"))
