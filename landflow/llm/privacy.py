@@ -3,8 +3,9 @@
 Emails, addresses, card and phone numbers are found by form. A name in the same document
 can reveal such an identifier: how strongly is measured over the whole corpus as the
 pointwise mutual information of name and identifier, as a share of the identifier's
-own information. Names above the removal share are removed wherever they stand, names above
-the generalisation share become a general word. Column expressions and joins throughout.
+own information. Names above the removal share are removed, names above the generalisation
+share become a general word: everywhere if several documents support it, else only in
+the documents that hold the identifier. Column expressions and joins throughout.
 """
 
 from __future__ import annotations
@@ -78,12 +79,13 @@ def _names_in(text: Column) -> Column:
 
 
 def revealing_names(docs: DataFrame, least_contexts: int = LEAST_CONTEXTS, share: float = GENERALISE) -> DataFrame:
-    """``name`` and ``kind`` of all names that reveal an identifier.
+    """``name``, ``row_key`` and ``kind`` of all names that reveal an identifier.
 
     With n documents, of which n(e) hold identifier e, n(t) hold name t and n(e, t)
     hold both, the share is log(n n(e, t) / n(e) n(t)) / log(n / n(e)). Anywhere in a
-    document counts for identifiers with several surroundings. In the few documents of
-    a rarer one any rare word would stand out, so there only names beside it count.
+    document counts for identifiers with several surroundings, and such names go from all
+    documents: their ``row_key`` is null. In the few documents of a rarer identifier any rare
+    word would stand out. There only names beside it count, and only in those documents.
     """
     text = F.coalesce("text", F.lit(""))
     holders = with_identifiers(docs.select("doc_id", "text")).where(F.size("_spans") > 0)
@@ -95,8 +97,9 @@ def revealing_names(docs: DataFrame, least_contexts: int = LEAST_CONTEXTS, share
     entities = (held.groupBy("entity", "context").agg(F.count("*").alias("n"))
                 .groupBy("entity").agg(F.sum("n").alias("entity_docs"), F.count("*").alias("entity_contexts")))
     often = F.col("entity_contexts") >= least_contexts
-    found = held.join(materialize(entities), "entity").select(
-        "entity", "context", "entity_docs", "entity_contexts", F.explode(F.when(often, F.col("anywhere")).otherwise(F.col("beside"))).alias("name"))
+    found = materialize(held.join(materialize(entities), "entity").select(
+        "entity", "row_key", "context", "entity_docs", "entity_contexts",
+        F.explode(F.when(often, F.col("anywhere")).otherwise(F.col("beside"))).alias("name")))
     key = ["entity", "name", "entity_docs", "entity_contexts"]
     together = (found.groupBy(*key, "context").agg(F.count("*").alias("n"))
                 .groupBy(*key).agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
@@ -105,17 +108,25 @@ def revealing_names(docs: DataFrame, least_contexts: int = LEAST_CONTEXTS, share
     total = float(docs.count())
     strength = (F.log(F.col("both") * total / (F.col("entity_docs") * F.col("name_docs")))
                 / F.log(total / F.col("entity_docs")))
-    return materialize(names.join(together, "name").where(F.col("entity_docs") < total)
-                       .groupBy("name").agg(F.max(strength).alias("strength")).where(F.col("strength") >= share)
-                       .select("name", F.when(F.col("strength") >= REMOVE, "removed").otherwise("name").alias("kind")))
+    strong = materialize(names.join(together, "name").where(F.col("entity_docs") < total)
+                         .select("entity", "name", often.alias("everywhere"), strength.alias("strength")).where(F.col("strength") >= share))
+    there = strong.where("not everywhere").join(found.select("entity", "name", "row_key"), ["entity", "name"])
+    places = strong.where("everywhere").select("name", F.lit(None).cast("string").alias("row_key"), "strength").unionByName(
+        there.select("name", "row_key", "strength"))
+    return materialize(places.groupBy("name", "row_key").agg(F.max("strength").alias("strength"))
+                       .select("name", "row_key", F.when(F.col("strength") >= REMOVE, "removed").otherwise("name").alias("kind")))
 
 
 def _with_names(docs: DataFrame) -> DataFrame:
     """The documents with ``_spans``, their identifiers, and ``_names``, all places of names that reveal one."""
     text = F.coalesce("text", F.lit(""))
-    hits = (docs.select(_row_key().alias("_row_key"), F.explode(_names_in(text)).alias("name"))
-            .join(revealing_names(docs), "name").groupBy("_row_key")
-            .agg(F.map_from_entries(F.collect_set(F.struct("name", "kind"))).alias("_kinds")))
+    revealing = revealing_names(docs)
+    anywhere = (docs.select(_row_key().alias("_row_key"), F.explode(_names_in(text)).alias("name"))
+                .join(revealing.where("row_key is null").select("name", "kind"), "name").select("_row_key", "name", "kind"))
+    there = revealing.where("row_key is not null").select(F.col("row_key").alias("_row_key"), "name", "kind")
+    # A name that reveals something everywhere and here goes as the stronger case demands: removed comes last.
+    hits = (anywhere.unionByName(there).groupBy("_row_key", "name").agg(F.max("kind").alias("kind"))
+            .groupBy("_row_key").agg(F.map_from_entries(F.collect_list(F.struct("name", "kind"))).alias("_kinds")))
     padded = F.concat(F.lit(" "), text, F.lit(" "))
     places = locate(padded, NAME, find_all(padded, NAME), "name", -1, lambda name: F.map_contains_key("_kinds", name))
     names = F.transform(places, lambda s: F.struct(s["start"], s["end"], F.col("_kinds")[s["value"]].alias("kind"), s["value"]))
