@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landflow.config import DEFAULT, Params
-from landflow.operators import model, reports, trusted
+from landflow.operators import lineage, model, movement, reports, trusted
 from landflow.plans import warehouse as W
 from landflow.sources import RawTables, TableStore, parse_flow_lines, read_raw, stage_transitions
 from landflow.sources.shared import materialize
@@ -93,3 +93,22 @@ def land_accounts(spark: SparkSession, input_dir: str, params: Params = DEFAULT)
     dim = found.warehouse.dim_municipality
     scoped = model.resolve_scope_geocodes(found.raw.export_scope, dim)
     return reports.land_accounts(found.flows, found.stocks, found.raw.class_labels, dim, scoped)
+
+
+def project_land_cover(spark: SparkSession, input_dir: str, decades: int = 3, params: Params = DEFAULT) -> DataFrame:
+    """Every municipality's land classes in the coming decades, if land keeps changing as in the last one."""
+    return movement.project_land_cover(TrustedTables(read_raw(spark, input_dir), params).flows, params.periods[-1], decades)
+
+
+def trace_urban_origins(spark: SparkSession, input_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """What today's urban land was decades ago, followed through every decade between."""
+    return movement.trace_origins(TrustedTables(read_raw(spark, input_dir), params).flows, params.periods, params.target_pt)
+
+
+def trace_to_source(spark: SparkSession, input_dir: str, params: Params = DEFAULT, raw: RawTables | None = None) -> DataFrame:
+    """The source rows behind every stock and flow of the warehouse."""
+    raw = raw or read_raw(spark, input_dir)
+    w = W.derive_warehouse(raw, params)
+    files = materialize(W.scoped_files(raw.transition_lines, raw.export_scope, w.dim_municipality))
+    return lineage.trace_stocks(raw.coverage_sheet, w.dim_class, w.dim_municipality, params.year_columns).unionByName(
+        lineage.trace_flows(raw.transition_lines, files, w.dim_class))
