@@ -253,6 +253,13 @@ def _with_all(rest: DataFrame, members: DataFrame) -> DataFrame:
     return one.unionByName(other).distinct()
 
 
+def _only_of(blocks: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose ``node`` is in the blocks, and a few others: a bitmap spares most of the rest from moving."""
+    key = F.xxhash64("node")
+    marks = table.sparkSession.sparkContext.broadcast(marked_keys(blocks.select(key.alias("row_key"))))
+    return table.where(is_marked(key, marks))
+
+
 def _in_large_groups(members: DataFrame) -> DataFrame:
     """Members of groups that fill more than one block."""
     large = members.groupBy("head").agg(_blocks().alias("blocks")).where("blocks > 1").select("head")
@@ -273,7 +280,8 @@ def _with_partners(members: DataFrame, drawn: DataFrame, percent: int) -> DataFr
 
     def near(blocks: DataFrame) -> DataFrame:
         # The sketches join last, so they move as little as possible.
-        found = blocks.join(drawn, "node").groupBy("head", "i", "j").applyInPandas(estimate, "head long, node binary, n long")
+        blocks = materialize(blocks)
+        found = blocks.join(_only_of(blocks, drawn), "node").groupBy("head", "i", "j").applyInPandas(estimate, "head long, node binary, n long")
         return found.distinct()
 
     found = materialize(near(_within_blocks(members)))
@@ -302,14 +310,17 @@ def _connected(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         node = group["node"].to_numpy()
         return pd.DataFrame({"a": [node[a] for a, _ in links], "b": [node[b] for _, b in links]}, dtype=object)
 
-    def links(blocks: DataFrame) -> DataFrame:
+    def links(blocks: DataFrame, sets: DataFrame) -> DataFrame:
         found = blocks.join(sets, "node").groupBy("head", "i", "j").applyInPandas(confirm, "a binary, b binary")
         return materialize(found.distinct())
 
-    found = links(_within_blocks(members))
+    found = links(_within_blocks(members), sets)
     roots = components(found)
     rest = materialize(_outside_largest(members, roots))
-    return roots if rest.isEmpty() else components(found.unionByName(links(_with_all(rest, members))))
+    if rest.isEmpty():
+        return roots
+    blocks = materialize(_with_all(rest, members))
+    return components(found.unionByName(links(blocks, _only_of(blocks, sets))))
 
 
 def group_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
