@@ -108,7 +108,8 @@ def _search(blocks: DataFrame, shards: DataFrame, k: int) -> DataFrame:
                 query, found, score = search_shard(ids, v, query_ids, queries, np.frombuffer(row.floor, np.int64), k)
                 yield pd.DataFrame({"query_id": query_ids[query], "vec_id": found, "score": score})
 
-    return blocks.join(shards, "shard").mapInPandas(search, "query_id long, vec_id long, score long")
+    # Each block goes to many shards, which Spark's estimate of its size leaves out: unasked, it would broadcast them all.
+    return blocks.hint("merge").join(shards, "shard").mapInPandas(search, "query_id long, vec_id long, score long")
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:

@@ -82,6 +82,16 @@ def test_search_equals_brute_force(spark, monkeypatch):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == want
 
 
+def test_search_broadcasts_no_vectors(spark):
+    usable = vector_search.usable_vectors(spark.createDataFrame([(i, [i / 64, 1.0]) for i in range(40)], "vec_id long, v array<double>"), "vec_id", "v", 64)
+    shards = vector_search.materialize(vector_search._pack(usable, 2, "shard"))
+    blocks = vector_search._pack(usable.withColumn("floor", vector_search.F.lit(0)), 2, "block", "floor").withColumnsRenamed({"v": "q", "vec_id": "query_id"})
+    everywhere = blocks.crossJoin(shards.select("shard").hint("broadcast"))
+    found = vector_search._search(everywhere, shards, 3)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin") == 0
+    assert found.where("query_id = 39").agg({"score": "max"}).first()[0] == 39 * 38 + 64 * 64
+
+
 def test_totals_follow_changes_and_count_a_batch_once(spark, scratch):
     model, store = read_model(None), TableStore(spark, scratch)
     count = PieceCodec(model).count
