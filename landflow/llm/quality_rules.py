@@ -1,9 +1,9 @@
 """Rules that reject low-quality documents: counts of repeats, and character n-gram perplexity.
 
 Spark counts runs of five characters over all documents, by language. From the counts
-comes a modified Kneser-Ney model with all its lower orders, held in sorted arrays of
-packed n-grams. It grows with the corpus; rare n-grams are left out only beyond a size
-that every task can hold. A document goes when its perplexity lies outside the band of its
+comes a modified Kneser-Ney model with all its lower orders, which grows with the corpus.
+Every task holds the probabilities of frequent n-grams; where that is not all of them, the
+others stay in a table that the documents' rare n-grams are joined to. A document goes when its perplexity lies outside the band of its
 language: text in senseless order surprises the model, endless repeats bore it.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landflow.llm.batches import in_small_batches
@@ -24,7 +24,7 @@ from landflow.sources.shared import materialize
 ORDER = 5
 #: Bits of a character in a packed n-gram. Characters beyond the first PLACES share the places of others.
 BITS, PLACES = 12, 4093
-#: N-grams of all languages together that a model may hold: 12 bytes each, and about as much for their contexts.
+#: N-grams of all languages together that every task holds, 12 bytes each. Beyond them, Spark computes and joins the model.
 MOST_NGRAMS = 2_000_000
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -77,11 +77,17 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
+def discounts(often: list[int]) -> np.ndarray:
+    """What modified Kneser-Ney smoothing takes from counts of 0, 1, 2, and 3 or more, by how many n-grams occur one to four times."""
+    n1, n2, n3, n4 = (max(1, n) for n in often)
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .1, .1], [0, 1, 2, 3])
+
+
 class NgramModel:
     """One language's n-grams of every order with their probabilities, and the back-off weights of their contexts."""
 
-    def __init__(self, keys: np.ndarray, n: np.ndarray, often: list[int] | None = None):
-        """``often``: how many n-grams occur once, twice, three and four times, if rare ones were left out."""
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
         order = np.argsort(keys)
         counts = [(keys[order], n[order])]
         for length in range(ORDER - 1, 0, -1):
@@ -90,21 +96,13 @@ class NgramModel:
         #: From single characters up: keys, probabilities, contexts, back-off weights.
         self.levels: list[tuple[np.ndarray, ...]] = []
         for keys, n in reversed(counts):
-            seen = often if often and len(self.levels) == ORDER - 1 else [int((n == k).sum()) for k in (1, 2, 3, 4)]
-            taken = self._discounts(seen)[np.minimum(n, 3)]
+            taken = discounts([int((n == k).sum()) for k in (1, 2, 3, 4)])[np.minimum(n, 3)]
             contexts, context = np.unique(keys >> BITS, return_inverse=True)
             total = np.bincount(context, n)
             left = np.bincount(context, taken) / total
             p = (n - taken) / total[context] + left[context] * self.probability(keys & ((1 << BITS * len(self.levels)) - 1))
             self.levels.append((keys, p.astype(np.float32), contexts, left.astype(np.float32)))
 
-    @staticmethod
-    def _discounts(often: list[int]) -> np.ndarray:
-        """What modified Kneser-Ney smoothing takes from counts of 0, 1, 2, and 3 or more."""
-        n1, n2, n3, n4 = (max(1, n) for n in often)
-        y = n1 / (n1 + 2 * n2)
-        return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .1, .1], [0, 1, 2, 3])
-
     def probability(self, wanted: np.ndarray, level: int | None = None) -> np.ndarray:
         """Probability of each n-gram's last character after the others; unseen n-grams back off to shorter ones."""
         level = len(self.levels) if level is None else level
@@ -120,51 +118,114 @@ class NgramModel:
         return out
 
 
-def fit_models(docs: DataFrame) -> Broadcast:
-    """A model per language from the counts of all documents; the rarest n-grams go if there are more than :data:`MOST_NGRAMS`."""
+def probabilities(counts: DataFrame) -> DataFrame:
+    """``lang``, ``key``, ``n`` and ``p`` of every n-gram: what :class:`NgramModel` gives, for models of any size."""
+    # Unlike a null, a structure that holds one equals itself in joins.
+    levels = [counts.withColumn("lang", F.struct("lang"))]
+    for length in range(ORDER - 1, 0, -1):
+        levels.append(materialize(levels[-1].groupBy("lang", _last("key", length).alias("key")).agg(F.count("*").alias("n"))))
+    found = levels[-1].select("lang", F.lit(0).cast("long").alias("key"), F.lit(1 / (1 << BITS)).alias("p")).distinct()
+    for length, level in enumerate(reversed(levels)):
+        often: dict[str | None, list[int]] = {}
+        for r in level.groupBy("lang", F.least("n", F.lit(5)).alias("n")).agg(F.count("*").alias("ngrams")).collect():
+            often.setdefault(r["lang"]["lang"], [0] * 5)[r["n"] - 1] = r["ngrams"]
+        taken = counts.sparkSession.createDataFrame(
+            [((lang,), n, float(discounts(seen[:4])[n])) for lang, seen in often.items() for n in (1, 2, 3)],
+            "lang struct<lang: string>, few long, taken double")
+        context = Window.partitionBy("lang", F.shiftright("key", BITS))
+        p = (F.col("n") - F.col("taken") + F.sum("taken").over(context) * F.col("shorter_p")) / F.sum("n").over(context)
+        found = (level.withColumns({"few": F.least("n", F.lit(3)), "shorter": _last("key", length)})
+                 .join(F.broadcast(taken), ["lang", "few"])
+                 .join(found.select("lang", F.col("key").alias("shorter"), F.col("p").alias("shorter_p")), ["lang", "shorter"])
+                 .select("lang", "key", "n", p.alias("p")))
+    return found.withColumn("lang", F.col("lang.lang"))
+
+
+def _last(key: str, length: int) -> Column:
+    """The last characters of packed n-grams."""
+    return F.col(key).bitwiseAND(F.lit((1 << BITS * length) - 1).cast("long"))
+
+
+def fit_models(docs: DataFrame) -> tuple[Broadcast, DataFrame | None]:
+    """Probabilities of all n-grams in the documents.
+
+    First the frequent ones, as sorted keys and probabilities by language, for every task.
+    Then a table of the others, if there are more than :data:`MOST_NGRAMS`.
+    """
     counts = materialize(count_ngrams(in_small_batches(docs)))
-    sizes = counts.groupBy("lang", F.least("n", F.lit(1000)).alias("n")).agg(F.count("*").alias("ngrams")).collect()
-    least, room = 1001, MOST_NGRAMS
-    for n in range(1000, 0, -1):
-        room -= sum(r["ngrams"] for r in sizes if r["n"] == n)
-        if room < 0:
-            break
-        least = n
-    models = {}
-    for lang in {r["lang"] for r in sizes}:
-        often = [sum(r["ngrams"] for r in sizes if r["lang"] == lang and r["n"] == n) for n in (1, 2, 3, 4)]
-        kept = counts.where(F.col("lang").eqNullSafe(F.lit(lang)) & (F.col("n") >= least)).select("key", "n").toArrow()
-        if len(kept):
-            models[lang] = NgramModel(kept["key"].to_numpy(), kept["n"].to_numpy(), often)
-    return docs.sparkSession.sparkContext.broadcast(models)
-
-
-def surprise(models: Broadcast):
-    """Column function of text and language: mean nats per character, the logarithm of the perplexity.
-
-    Texts without characters, and languages without a model, give null.
+    bits = F.length(F.bin("n"))
+    sizes = dict(map(tuple, counts.groupBy(bits).agg(F.count("*")).collect()))
+    langs = [r["lang"] for r in counts.select("lang").distinct().collect()]
+    held, rare = counts, None
+    if sum(sizes.values()) > MOST_NGRAMS:
+        table, room, least = materialize(probabilities(counts)), MOST_NGRAMS, max(sizes) + 1
+        while sizes.get(least - 1, 0) <= room:
+            least -= 1
+            room -= sizes.get(least, 0)
+        held, rare = table.where(bits >= least), table.where(bits < least)
+    frequent = {}
+    for lang in langs:
+        rows = held.where(F.col("lang").eqNullSafe(F.lit(lang))).drop("lang").toArrow()
+        keys = rows["key"].to_numpy()
+        if rare is None:
+            frequent[lang] = NgramModel(keys, rows["n"].to_numpy()).levels[-1][:2]
+        elif len(keys):
+            order = np.argsort(keys)
+            frequent[lang] = keys[order], rows["p"].to_numpy()[order].astype(np.float32)
+    return docs.sparkSession.sparkContext.broadcast(frequent), rare
+
+
+def _surprise(frequent: Broadcast):
+    """Column function of text and language: nats per character from frequent n-grams, and the keys of all others.
+
+    Texts without characters give null.
     """
+    none = np.array([-1]), np.ones(1, np.float32)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("nats double, rare array<long>")
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, langs in batches:
             frame = pd.DataFrame({"text": texts.fillna(""), "lang": langs})
-            out = pd.Series(np.nan, index=frame.index)
+            nats, rare = pd.Series(np.nan, index=frame.index), {}
             for part in _chunks(frame):
                 for lang, rows in part.groupby("lang", dropna=False):
-                    model = models.value.get(None if pd.isna(lang) else lang)
                     rows = rows[rows["text"] != ""]
-                    if model is None or rows.empty:
+                    if rows.empty:
                         continue
+                    known, p = frequent.value.get(None if pd.isna(lang) else lang, none)
                     keys, lengths = ngram_keys(rows["text"].tolist())
-                    keys, place = np.unique(keys, return_inverse=True)
-                    sums = np.add.reduceat(np.log(model.probability(keys))[place], np.cumsum(lengths) - lengths)
-                    out[rows.index] = -sums / lengths
-            yield out
+                    different, place = np.unique(keys, return_inverse=True)
+                    at, seen = _find(known, different)
+                    ends = np.cumsum(lengths)
+                    logs = np.where(seen, np.log(p[at].astype(np.float64)), 0)
+                    nats[rows.index] = -np.add.reduceat(logs[place], ends - lengths) / lengths
+                    if not seen.all():
+                        others = ~seen[place]
+                        cuts = np.cumsum(others)[ends - 1]
+                        rare.update(zip(rows.index, np.split(keys[others], cuts[:-1])))
+            yield pd.DataFrame({"nats": nats, "rare": pd.Series([rare.get(i) for i in frame.index], frame.index, object)})
 
     return score
 
 
+def score(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns``, ``lang``, ``chars`` and ``nats`` of every document, written to the shared folder.
+
+    ``nats`` are the mean per character, the logarithm of the perplexity under a model of all
+    these documents. Texts without characters give null.
+    """
+    frequent, rare = fit_models(docs)
+    scored = docs.select(*columns, "lang", F.length("text").alias("chars"), _surprise(frequent)("text", "lang").alias("_found"))
+    if rare is None:
+        return materialize(scored.withColumn("nats", F.col("_found.nats")).drop("_found"))
+    scored = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
+    others = scored.select("_row", F.struct("lang").alias("_lang"), F.explode("_found.rare").alias("key"))
+    table = rare.select(F.struct("lang").alias("_lang"), "key", (-F.log("p")).alias("more"))
+    more = others.join(table, ["_lang", "key"]).groupBy("_row").agg(F.sum("more").alias("_more"))
+    nats = F.col("_found.nats") + F.coalesce("_more", F.lit(0)) / F.col("chars")
+    return materialize(scored.join(more, "_row", "left").withColumn("nats", nats).drop("_found", "_row", "_more"))
+
+
 def _repeats(text: str) -> tuple[int, int, int, int, int]:
     words = text.encode("utf-8", "surrogatepass").split()
     windows = list(zip(words, words[1:], words[2:]))
@@ -225,17 +286,13 @@ def in_band(nats: Column, chars: Column, lang: Column, bands: dict[str | None, t
     return F.coalesce(F.abs(nats - middle) <= BAND_FLOOR + BAND_DEVIATIONS * spread / F.sqrt(chars), F.lit(True))
 
 
-def _scored(docs: DataFrame, models) -> DataFrame:
-    return docs.select("lang", surprise(models)("text", "lang").alias("nats"), F.length("text").alias("chars"))
-
-
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, that pass both the counts and the band of their language."""
-    models = fit_models(docs)
-    bands = fit_bands(materialize(_scored(docs, models)))
-    text, lang = F.col("text"), F.col("lang")
-    return (docs.where(~base_failed(repeats(text)))
-            .where(in_band(surprise(models)(text, lang), F.length(text), lang, bands)))
+    scored = score(docs, F.md5("text").alias("_text"), repeats("text").alias("counts"))
+    inside = in_band(F.col("nats"), F.col("chars"), F.col("lang"), fit_bands(scored))
+    # Equal texts of a language have equal results.
+    rejected = scored.where(base_failed(F.col("counts")) | ~inside).select("_text", F.col("lang").alias("_lang")).distinct()
+    return docs.join(rejected, F.md5("text").eqNullSafe(F.col("_text")) & F.col("lang").eqNullSafe(F.col("_lang")), "left_anti")
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -244,10 +301,7 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     Null texts count as empty and fail for want of words; repeated rows give repeated results.
     """
     docs = spark.read.parquet(f"{input_dir}/documents.parquet").select("doc_id", "lang", "text")
-    models = fit_models(docs)
-    scored = materialize(docs.select(
-        "doc_id", "lang", F.length("text").alias("chars"), repeats("text").alias("counts"),
-        surprise(models)("text", "lang").alias("nats")))
+    scored = score(docs, "doc_id", repeats("text").alias("counts"))
     failed = base_failed(F.col("counts"))
     inside = in_band(F.col("nats"), F.col("chars"), F.col("lang"), fit_bands(scored))
     return scored.select("doc_id", "counts.*", failed.alias("base_failed"), (~failed & inside).alias("kept"),
