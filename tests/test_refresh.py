@@ -64,6 +64,20 @@ def test_two_folders_of_one_municipality_add_up(spark, scratch):
     assert spark.table("fact_transition").agg(F.sum("area_ha")).first()[0] == D(200)
 
 
+def test_commits_are_read_once_and_those_of_others_are_seen(spark, scratch):
+    store, other = TableStore(spark, scratch), TableStore(spark, scratch)
+    assert store.version() == 0 and not store.has("t")
+    other.overwrite("t", spark.range(3), tag="first")
+    assert store.read("t").count() == 3 and store.has_tag("first")
+    other.append("t", spark.range(2))
+    assert store.read("t").count() == 5
+    spark.sparkContext.setJobGroup("again", "")
+    assert store.version() == other.version() and store.has("t") and not store.has_tag("second")
+    other_jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("again")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(other_jobs) <= 1  # The other store reads its own last commit.
+
+
 @pytest.fixture(scope="module")
 def stocks(spark, tmp_path_factory):
     """A store with the stocks of two years, and the batch of the third."""
