@@ -39,7 +39,12 @@ def _read_through(df: DataFrame, name: str) -> tuple[int, int, int]:
 
 
 def audit(store: TableStore, month: str) -> None:
-    """Store the check results of all warehouse tables as they are now under ``month``.
+    """Store the check results of all warehouse tables as they are now under ``month``."""
+    _audit(store, month, store.relations(WAREHOUSE_TABLES), store.read_all(WAREHOUSE_TABLES))
+
+
+def _audit(store: TableStore, month: str, files: dict[str, str], tables: dict[str, DataFrame]) -> None:
+    """Store the check results of the given state of all warehouse tables under ``month``.
 
     A table whose files are those of the last audit is not read. If its files are new but
     its rows are not, it is read once and keeps its results. A fact is also checked
@@ -50,7 +55,6 @@ def audit(store: TableStore, month: str) -> None:
         return
     last = history.groupBy("table_name").agg(F.max_by(F.struct(*HISTORY.names), "month").alias("r")).select("r.*")
     last = {row.table_name: row for row in last.collect()}
-    files, tables = store.relations(WAREHOUSE_TABLES), store.read_all(WAREHOUSE_TABLES)
 
     def read_if_new(name: str) -> tuple[int, int, int]:
         before = last.get(name)
@@ -80,6 +84,10 @@ def audit_refreshes(spark: SparkSession, input_dir: str, store: TableStore | Non
                     raw: RawTables | None = None) -> DataFrame:
     """Refresh a new warehouse month by month, and return each month's check results for every table."""
     store = store or TableStore(spark, fresh_root(spark, "audited"))
-    for month, _ in monthly_refreshes(store, raw or read_raw(spark, input_dir), params):
-        audit(store, month)
+    # Committed files never change, so one month is audited, in order, while the next is loaded.
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        audits = [beside.submit(_audit, store, month, store.relations(WAREHOUSE_TABLES), store.read_all(WAREHOUSE_TABLES))
+                  for month, _ in monthly_refreshes(store, raw or read_raw(spark, input_dir), params)]
+        for done in audits:
+            done.result()
     return store.read_all({"refresh_audit": HISTORY})["refresh_audit"].select(*RESULTS.names)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from landflow.operators.quality import CheckFailed
-from landflow.plans import jobs, refresh
+from landflow.plans import audit, jobs, refresh
 from landflow.plans.publish import cached_query
 from landflow.plans.warehouse import TABLE_ORDER, derive_warehouse
 from landflow.sources import TableStore
@@ -78,6 +79,20 @@ def test_commits_are_read_once_and_those_of_others_are_seen(spark, scratch):
     assert len(other_jobs) <= 1  # The other store reads its own last commit.
 
 
+def test_a_month_is_audited_while_the_next_is_loaded(spark, scratch, monkeypatch):
+    loading, audited = threading.Event(), []
+
+    def months(*_):
+        yield "2025-01", 1
+        loading.set()
+        yield "2025-02", 1
+
+    monkeypatch.setattr(audit, "monthly_refreshes", months)
+    monkeypatch.setattr(audit, "_audit", lambda store, month, *_: audited.append((month, loading.wait(20))), raising=False)
+    assert audit.audit_refreshes(spark, "", TableStore(spark, scratch), PARAMS, raw_tables(spark)).isEmpty()
+    assert audited == [("2025-01", True), ("2025-02", True)]
+
+
 @pytest.fixture(scope="module")
 def stocks(spark, tmp_path_factory):
     """A store with the stocks of two years, and the batch of the third."""
