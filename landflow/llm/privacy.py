@@ -32,6 +32,8 @@ NEAR = 60
 #: Different surroundings from which on an identifier's whole documents count, not only the names beside it.
 LEAST_CONTEXTS = 3
 GENERALISE, REMOVE = 0.7, 0.9
+#: Rows of a filter that goes to every task, 64 bits each: a few MB, whatever the corpus.
+FILTER_ROWS = 1 << 18
 
 
 def _valid(span: Column) -> Column:
@@ -117,21 +119,43 @@ def revealing_names(docs: DataFrame, least_contexts: int = LEAST_CONTEXTS, share
                        .select("name", "row_key", F.when(F.col("strength") >= REMOVE, "removed").otherwise("name").alias("kind")))
 
 
+def _place(key: str) -> tuple[Column, Column]:
+    """A key's row in a filter, and its bit there."""
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_ROWS)), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
+
+
+def _filter_of(keys: DataFrame, key: str) -> DataFrame:
+    """A filter of bounded size with a bit for every key. Other keys may share a bit, so it only rules out."""
+    place, bit = _place(key)
+    return materialize(keys.groupBy(place.alias("_place")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")))
+
+
+def _passing(rows: DataFrame, key: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose key may be in the filter, or with ``left_anti`` those whose key surely is not. No row moves."""
+    place, bit = _place(key)
+    return rows.join(F.broadcast(keys), (place == keys["_place"]) & (F.getbit(keys["_bits"], bit) == 1), how)
+
+
 def _with_names(docs: DataFrame) -> DataFrame:
     """The documents with ``_spans``, their identifiers, and ``_names``, all places of names that reveal one."""
     text = F.coalesce("text", F.lit(""))
     revealing = revealing_names(docs)
-    anywhere = (docs.select(_row_key().alias("_row_key"), F.explode(_names_in(text)).alias("name"))
-                .join(revealing.where("row_key is null").select("name", "kind"), "name").select("_row_key", "name", "kind"))
+    everywhere = revealing.where("row_key is null").select("name", "kind")
+    held = docs.select(_row_key().alias("_row_key"), F.explode(_names_in(text)).alias("name"))
+    anywhere = _passing(held, "name", _filter_of(everywhere, "name")).join(everywhere, "name").select("_row_key", "name", "kind")
     there = revealing.where("row_key is not null").select(F.col("row_key").alias("_row_key"), "name", "kind")
     # A name that reveals something everywhere and here goes as the stronger case demands: removed comes last.
-    hits = (anywhere.unionByName(there).groupBy("_row_key", "name").agg(F.max("kind").alias("kind"))
-            .groupBy("_row_key").agg(F.map_from_entries(F.collect_list(F.struct("name", "kind"))).alias("_kinds")))
+    hits = materialize(anywhere.unionByName(there).groupBy("_row_key", "name").agg(F.max("kind").alias("kind"))
+                       .groupBy("_row_key").agg(F.map_from_entries(F.collect_list(F.struct("name", "kind"))).alias("_kinds")))
     padded = F.concat(F.lit(" "), text, F.lit(" "))
     places = locate(padded, NAME, find_all(padded, NAME), "name", -1, lambda name: F.map_contains_key("_kinds", name))
     names = F.transform(places, lambda s: F.struct(s["start"], s["end"], F.col("_kinds")[s["value"]].alias("kind"), s["value"]))
-    return (with_identifiers(docs).withColumn("_row_key", _row_key()).join(materialize(hits), "_row_key", "left")
-            .withColumn("_names", F.when(F.col("_kinds").isNotNull(), names.cast(SPAN_TYPE)).otherwise(no_spans())))
+    # Most documents hold no such name. Only the texts of the others move to meet the names.
+    keyed, keys = docs.withColumn("_row_key", _row_key()), _filter_of(hits, "_row_key")
+    named = (with_identifiers(_passing(keyed, "_row_key", keys).join(hits, "_row_key", "left"))
+             .withColumn("_names", F.when(F.col("_kinds").isNotNull(), names.cast(SPAN_TYPE)).otherwise(no_spans())).drop("_kinds"))
+    return named.unionByName(with_identifiers(_passing(keyed, "_row_key", keys, "left_anti")).withColumn("_names", no_spans()))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
