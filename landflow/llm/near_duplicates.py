@@ -344,7 +344,8 @@ def group_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     # The full sets come from one document of each class.
     wanted = marked_keys(near.select("node").distinct().join(classes.select("node", "row_key"), "node"))
     marks = docs.sparkSession.sparkContext.broadcast(wanted)
-    sets = materialize(docs.select(shingle_sets(F.col("text"), _row_key(), marks, size).alias("s")).where("s.node is not null").select("s.*"))
+    # Filtered once written: Spark would make the sets a second time for a filter before that.
+    sets = materialize(docs.select(shingle_sets(F.col("text"), _row_key(), marks, size).alias("s")).select("s.*")).where("node is not null")
     roots = _connected(near, sets, percent)
     grouped = rows.select("doc_id", "row_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("node")).alias("node"))
     return grouped.join(roots, "node", "left").select(

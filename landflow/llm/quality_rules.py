@@ -182,28 +182,28 @@ def _surprise(frequent: Broadcast):
     """
     none = np.array([-1]), np.ones(1, np.float32)
 
+    # Not an iterator: so it shares one Python worker, and one copy of the texts, with the counts of repeats.
     @F.pandas_udf("nats double, rare array<long>")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, langs in batches:
-            frame = pd.DataFrame({"text": texts.fillna(""), "lang": langs})
-            nats, rare = pd.Series(np.nan, index=frame.index), {}
-            for part in _chunks(frame):
-                for lang, rows in part.groupby("lang", dropna=False):
-                    rows = rows[rows["text"] != ""]
-                    if rows.empty:
-                        continue
-                    known, p = frequent.value.get(None if pd.isna(lang) else lang, none)
-                    keys, lengths = ngram_keys(rows["text"].tolist())
-                    different, place = np.unique(keys, return_inverse=True)
-                    at, seen = _find(known, different)
-                    ends = np.cumsum(lengths)
-                    logs = np.where(seen, np.log(p[at].astype(np.float64)), 0)
-                    nats[rows.index] = -np.add.reduceat(logs[place], ends - lengths) / lengths
-                    if not seen.all():
-                        others = ~seen[place]
-                        cuts = np.cumsum(others)[ends - 1]
-                        rare.update(zip(rows.index, np.split(keys[others], cuts[:-1])))
-            yield pd.DataFrame({"nats": nats, "rare": pd.Series([rare.get(i) for i in frame.index], frame.index, object)})
+    def score(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        frame = pd.DataFrame({"text": texts.fillna(""), "lang": langs})
+        nats, rare = pd.Series(np.nan, index=frame.index), {}
+        for part in _chunks(frame):
+            for lang, rows in part.groupby("lang", dropna=False):
+                rows = rows[rows["text"] != ""]
+                if rows.empty:
+                    continue
+                known, p = frequent.value.get(None if pd.isna(lang) else lang, none)
+                keys, lengths = ngram_keys(rows["text"].tolist())
+                different, place = np.unique(keys, return_inverse=True)
+                at, seen = _find(known, different)
+                ends = np.cumsum(lengths)
+                logs = np.where(seen, np.log(p[at].astype(np.float64)), 0)
+                nats[rows.index] = -np.add.reduceat(logs[place], ends - lengths) / lengths
+                if not seen.all():
+                    others = ~seen[place]
+                    cuts = np.cumsum(others)[ends - 1]
+                    rare.update(zip(rows.index, np.split(keys[others], cuts[:-1])))
+        return pd.DataFrame({"nats": nats, "rare": pd.Series([rare.get(i) for i in frame.index], frame.index, object)})
 
     return score
 

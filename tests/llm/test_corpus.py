@@ -7,9 +7,10 @@ import random
 import numpy as np
 
 import corpus_pipeline
-from landflow.llm import near_duplicates, vector_search
+from landflow.llm import near_duplicates, quality_rules, vector_search
 from landflow.llm.pieces import PieceCodec, read_model
 from landflow.llm.token_totals import apply_batch, token_totals, without_common_start
+from landflow.sources.shared import materialize
 from landflow.sources.store import TableStore
 
 
@@ -136,3 +137,21 @@ def test_stages_keep_columns_and_take_empty_tables(spark):
             assert all("[EMAIL]" in r.text for r in docs.collect())
         else:
             assert docs.isEmpty()
+
+
+def test_texts_go_to_python_once_for_each_result(spark, monkeypatch):
+    plans = []
+
+    def noted(df, *folders):
+        if {"shingles", "nats"} & set(df.columns):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *folders)
+
+    for module in (near_duplicates, quality_rules):
+        monkeypatch.setattr(module, "materialize", noted)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words[:58] + [f"x{i}", f"y{i}"]), "en") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert near_duplicates.keep_one_of_each(docs).count() == 1
+    quality_rules.keep_good(docs).collect()
+    assert len(plans) == 2 and all(p.count("ArrowEvalPython") == 1 for p in plans)
